@@ -211,12 +211,23 @@ class KeyedTable:
         if self.spec.partition_by:
             w = w.partitionBy(*self.spec.partition_by)
         w.parquet(path)
-        self._schema = None
+        self._remember_schema(rows.schema)
         m = obs.get
         if m["null_keys"]:
             raise ValueError(f"{m['null_keys']} rows with a null record key; nothing committed")
         return int(m["rows"])
 
+    def _remember_schema(self, written: StructType) -> None:
+        """Widen the cached stored schema by the columns of a frame just written."""
+        parts = ("_gen", "_kind", "_version", *self.spec.partition_by)
+        known = self._schema
+        data = [f for f in (known.fields if known else []) if f.name not in parts]
+        names = {f.name for f in data}
+        data += [f for f in written.fields if f.name not in names and f.name not in parts]
+        self._schema = StructType(
+            data + [StructField(c, StringType()) for c in (*self.spec.partition_by, *parts[:3])]
+        )
+
     def _stored_schema(self) -> StructType | None:
         if self._schema is None:
             try:
@@ -363,6 +374,42 @@ class KeyedTable:
                            rows=n, partitions=parts)
         return True
 
+    def append_commits(self, batches: DataFrame, instants: list[str]) -> None:
+        """Merge-on-read bulk load: commit each instant's precombined changes at once.
+
+        ``batches`` holds changes of several commits with their ``commit_time``.
+        One partitioned write puts every commit in its own version folder; the
+        timeline entries are written after it, in instant order.
+        """
+        if self.mode != "mor":
+            raise ValueError("bulk append needs a merge-on-read table")
+        commits = self.commits()
+        todo = sorted(i for i in instants if not commits or i > commits[-1])
+        if not todo:
+            return
+        rows = stamp(batches.where(F.col("commit_time").isin(todo)), self.spec)
+        rows = rows.withColumn("_kind", F.lit("delta")).withColumn("_version", F.col("_commit_time"))
+        obs = Observation()
+        null_key = F.lit(False)
+        for k in self.spec.key:
+            null_key = null_key | F.col(k).isNull()
+        rows = rows.observe(obs, F.count(F.when(null_key, 1)).alias("null_keys"))
+        w = rows.write.mode("append")
+        if self.bloom_key and len(self.spec.key) == 1:
+            w = w.option(f"parquet.bloom.filter.enabled#{self.spec.key[0]}", "true")
+        w.partitionBy("_kind", "_version", *self.spec.partition_by).parquet(self._data())
+        self._remember_schema(rows.drop("_kind", "_version").schema)
+        if obs.get["null_keys"]:
+            raise ValueError(f"{obs.get['null_keys']} rows with a null record key; nothing committed")
+        es = self.entries()
+        gen = self.generation()
+        new = [Entry(len(es) + j + 1, "commit", i, None, gen, None, None) for j, i in enumerate(todo)]
+        self.spark.createDataFrame(
+            [(e.seq, e.action, e.instant, e.batch_id, e.gen, e.rows, e.partitions) for e in new],
+            TIMELINE_SCHEMA,
+        ).coalesce(1).write.mode("overwrite").json(f"{self.root}/_timeline/entry-{new[0].seq:010d}")
+        es.extend(new)
+
     def compact(self, instant: str | None = None) -> str | None:
         """Fold the changes up to ``instant`` (default: newest) into a new base.
 

@@ -289,10 +289,13 @@ def build_table(spark: SparkSession, tables: str, mode: str, root: str | None =
     batches = ch.precombine(valid).select("commit_time", "op", "change_id", *TRIPS.columns)
     batches = batches.persist()
     table = KeyedTable(spark, root or run_folder(spark, f"trips-{mode}"), TRIPS, mode, **options)
-    instants = [i for i in ch.completed_instants(commits)]
+    instants = ch.completed_instants(commits)
     try:
-        for i in instants:
-            table.upsert(batches.where(F.col("commit_time") == i).drop("commit_time"), i)
+        if mode == "mor":
+            table.append_commits(batches, instants)
+        else:
+            for i in instants:
+                table.upsert(batches.where(F.col("commit_time") == i).drop("commit_time"), i)
     finally:
         batches.unpersist()
     return table

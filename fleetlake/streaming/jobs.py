@@ -1,0 +1,162 @@
+"""Stream jobs over a folder of landed topic tables.
+
+Each job reads ``messages`` as a file stream with the transport schema, runs a
+Structured Streaming query with a checkpoint in a fresh folder under the
+session's shared root until the available input is processed, and returns
+what its sink holds.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlake.config import read_table, run_folder
+from fleetlake.operators.keyed_table import KeyedTable
+from fleetlake.operators.routing import RECORD_ID, route_names
+from fleetlake.sources.topic import TRANSPORT_COLUMNS, read_topic_stream
+from fleetlake.streaming import stateful
+from fleetlake.streaming.ingest import (
+    RouteIngest,
+    backfill,
+    read_long_form,
+    run_stream,
+    stored_counts,
+)
+
+
+def topic_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed ``messages`` table as a stream from its earliest file."""
+    return read_topic_stream(spark, f"{tables.rstrip('/')}/messages.parquet", max_files_per_trigger)
+
+
+def subscribed(spark: SparkSession, tables: str) -> list[str]:
+    names = route_names(read_table(spark, tables, "routes"))
+    if names is None:
+        raise ValueError("too many routes to subscribe to in one ingest")
+    return names
+
+
+def stream_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Every topic record, repeats kept, as delivered by the stream."""
+    run = run_folder(spark, "stream-source")
+    stateful.to_folder(topic_stream(spark, tables), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out").select(*TRANSPORT_COLUMNS)
+
+
+def _dedupe_to_folder(spark: SparkSession, source: DataFrame, run: str) -> None:
+    stateful.to_folder(stateful.deduplicated(source), f"{run}/out", f"{run}/checkpoint")
+
+
+def checkpoint_resume(spark: SparkSession, tables: str) -> DataFrame:
+    """Deduplicated records streamed to a folder, run, stopped and restarted on one checkpoint."""
+    run = run_folder(spark, "checkpoint-resume")
+    _dedupe_to_folder(spark, topic_stream(spark, tables, 1), run)
+    _dedupe_to_folder(spark, topic_stream(spark, tables, 1), run)
+    return spark.read.parquet(f"{run}/out").select(
+        "topic", "partition", "offset", "key", "timestamp", "value"
+    )
+
+
+def stream_dedupe(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per distinct topic record, whatever the distance between repeats."""
+    run = run_folder(spark, "stream-dedupe")
+    _dedupe_to_folder(spark, topic_stream(spark, tables), run)
+    return spark.read.parquet(f"{run}/out").select(*RECORD_ID, "key", "value", "timestamp")
+
+
+def batch_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Records and distinct records over all micro-batches of the stream."""
+    run = run_folder(spark, "batch-count")
+    stateful.batch_log(topic_stream(spark, tables), f"{run}/log", f"{run}/checkpoint")
+    return stateful.batch_totals(spark, f"{run}/log")
+
+
+def stream_route_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Running message and payload-row totals per route, checkpointed."""
+    run = run_folder(spark, "stream-route-counts")
+    routes = read_table(spark, tables, "routes")
+    stateful.snapshot_sink(stateful.route_totals(topic_stream(spark, tables), routes),
+                           f"{run}/totals", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/totals")
+
+
+def stream_host_latest_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest report per route and host, upserted into a keyed state table per batch."""
+    run = run_folder(spark, "host-state")
+    routes = read_table(spark, tables, "routes")
+    table = KeyedTable(spark, f"{run}/state", stateful.HOST_STATE, "mor", bloom_key=False)
+    stateful.upsert_state(stateful.host_latest(topic_stream(spark, tables), routes), table,
+                          f"{run}/checkpoint")
+    return table.snapshot().select("route", "host", "event_time", "topic", "partition", "offset")
+
+
+def stream_minute_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages per route and one-minute event-time window, closed by a watermark."""
+    run = run_folder(spark, "minute-counts")
+    routes = read_table(spark, tables, "routes")
+    stateful.to_folder(stateful.minute_counts(topic_stream(spark, tables), routes),
+                       f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")
+
+
+def _ingest(spark: SparkSession, tables: str, shared: bool, job: str) -> RouteIngest:
+    run = run_folder(spark, job)
+    ingest = RouteIngest(spark, f"{run}/tables", subscribed(spark, tables), shared=shared)
+    run_stream(spark, topic_stream(spark, tables), ingest, f"{run}/checkpoint").awaitTermination()
+    return ingest
+
+
+def route_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The topic streamed into one keyed table per route, read back in long form."""
+    return read_long_form(_ingest(spark, tables, False, "route-ingest"))
+
+
+def shared_table_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The topic streamed into one shared keyed table, read back in long form."""
+    return read_long_form(_ingest(spark, tables, True, "shared-ingest"))
+
+
+def route_backfill_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """Every route table rebuilt in one batch run (twice: the second replaces the first)."""
+    run = run_folder(spark, "backfill")
+    messages = read_table(spark, tables, "messages")
+    ingest = RouteIngest(spark, f"{run}/tables", subscribed(spark, tables))
+    backfill(spark, messages, ingest)
+    backfill(spark, messages, ingest)
+    return read_long_form(ingest)
+
+
+def fanout_sink(spark: SparkSession, tables: str) -> DataFrame:
+    """One table per route under one root, the folder named after the route."""
+    run = run_folder(spark, "fanout")
+    ingest = RouteIngest(spark, f"{run}/tables", subscribed(spark, tables))
+    backfill(spark, read_table(spark, tables, "messages"), ingest)
+    counts = stored_counts(ingest)
+    return counts.select("route", F.col("route").alias("location"), "payload_rows")
+
+
+def shared_sink(spark: SparkSession, tables: str) -> DataFrame:
+    """All routes in one table keyed by route and row identity; rows and fields per route."""
+    run = run_folder(spark, "shared-sink")
+    ingest = RouteIngest(spark, f"{run}/tables", subscribed(spark, tables), shared=True)
+    backfill(spark, read_table(spark, tables, "messages"), ingest)
+    lf = read_long_form(ingest)
+    rows = stored_counts(ingest).select("route", "payload_rows")
+    fields = lf.groupBy("route").agg(F.count_distinct("field").alias("fields"))
+    return rows.join(fields, "route", "left").select(
+        "route", "payload_rows", F.coalesce("fields", F.lit(0)).cast("bigint").alias("fields")
+    )
+
+
+def ingest_from(spark: SparkSession, source_dir: str, tables: str, root: str,
+                max_files_per_trigger: int | None = None) -> RouteIngest:
+    """Run (or resume) the per-route ingest over landed topic files in ``source_dir``.
+
+    The checkpoint under ``root`` records which files were consumed, so calling
+    this again after more files land processes only the new ones.
+    """
+    ingest = RouteIngest(spark, f"{root}/tables", subscribed(spark, tables))
+    src = read_topic_stream(spark, source_dir, max_files_per_trigger)
+    run_stream(spark, src, ingest, f"{root}/checkpoint").awaitTermination()
+    return ingest
