@@ -19,6 +19,13 @@ from fleetlake.operators.keyed_table import KeyedTable
 _SUM = "decimal(38,6)"
 
 
+def _semi(rows: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose record columns match a key row, nulls comparing equal."""
+    k = keys.select(*[F.col(c).alias("_k_" + c) for c in cols])
+    cond = [rows[c].eqNullSafe(k["_k_" + c]) for c in cols]
+    return rows.join(k, cond, "left_semi")
+
+
 class PartitionTotals:
     """Records, fare total and non-null fare count per partition of a keyed table."""
 
@@ -53,10 +60,10 @@ class PartitionTotals:
             (F.col("_kind") == "delta") & (F.col("_version") <= F.lit(instant))
             & (F.lit(last is None) | (F.col("_version") > F.lit(last or "")))
         ).select(*rec).distinct()
-        new = table.rows(instant).join(touched, rec, "left_semi")
+        new = _semi(table.rows(instant), touched, rec)
         parts = [self._contrib(new, part, 1)]
         if last is not None:
-            old = table.rows(last).join(touched, rec, "left_semi")
+            old = _semi(table.rows(last), touched, rec)
             parts.append(self._contrib(old, part, -1))
             parts.append(state.select(part, "records", "total", "valued"))
         delta = parts[0]

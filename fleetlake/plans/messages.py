@@ -252,6 +252,40 @@ def typed_system_info(messages: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reason(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Distinct messages with the first reason they cannot be ingested, or null if they can.
+
+    Reasons, in order: null_value, empty, not_json, no_name (no string ``name``),
+    unknown_route, no_payload (no columns object, no snapshot array, or no rows).
+    """
+    from fleetlake.functions.json import payload_rows as payload_array
+    from fleetlake.operators.routing import route_names
+
+    env = parse_envelope(F.col("value"))
+    kinds = F.from_json(F.col("value"), PAYLOAD_VARIANT_MAP)
+    names = route_names(routes)
+    name = F.col("env.name")
+    known = name.isin(names) if names is not None else F.lit(None)
+    df = messages.select(*RECORD_ID, "key", "value", env.alias("env"), kinds.alias("kinds"))
+    name_kind = variant_kind(F.try_element_at("kinds", F.lit("name")))
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(F.col("value").rlike(r"^\s*$"), F.lit("empty"))
+        .when(~is_json_object(F.col("env")), F.lit("not_json"))
+        .when(name.isNull() | (F.coalesce(name_kind, F.lit("string")) != F.lit("string")), F.lit("no_name"))
+        .when(~known, F.lit("unknown_route"))
+        .when(F.size(payload_array(F.col("env"))) == 0, F.lit("no_payload"))
+    )
+    return df.select(*RECORD_ID, "key", "value", reason.alias("reason")).dropDuplicates(RECORD_ID)
+
+
+def quarantine(messages: DataFrame, routes: DataFrame, path: str) -> DataFrame:
+    """Write messages that cannot be ingested, with raw key, value and reason, to ``path``."""
+    bad = rejection_reason(messages, routes).where(F.col("reason").isNotNull())
+    bad.write.mode("overwrite").parquet(path)
+    return messages.sparkSession.read.parquet(path)
+
+
 # --- jobs over a folder of tables -----------------------------------------------------
 
 
@@ -327,5 +361,13 @@ def infer_payload_schema(spark: SparkSession, tables: str) -> DataFrame:
     return payload_schema(*_mr(spark, tables))
 
 
+def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantine table of messages the ingest sets aside, read back."""
+    from fleetlake.config import run_folder
+
+    q = quarantine(*_mr(spark, tables), run_folder(spark, "quarantine"))
+    return q.select(*RECORD_ID, "reason")
+
+
 def parse_payload(spark: SparkSession, tables: str) -> DataFrame:
     return typed_system_info(*_mr(spark, tables))
