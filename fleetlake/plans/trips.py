@@ -286,8 +286,10 @@ def build_table(spark: SparkSession, tables: str, mode: str, root: str | None =
     """Apply every completed commit in instant order to a new keyed table."""
     changes, commits = _load(spark, tables)
     valid = valid_changes(changes, commits)
-    batches = ch.precombine(valid).select("commit_time", "op", "change_id", *TRIPS.columns)
-    batches = batches.persist()
+    # Merge-on-read logs keep every change of a commit and pick winners when read;
+    # copy-on-write merges at write time, so its batches are precombined first.
+    changes_only = valid.dropDuplicates(["change_id"]) if mode == "mor" else ch.precombine(valid)
+    batches = changes_only.select("commit_time", "op", "change_id", *TRIPS.columns).persist()
     table = KeyedTable(spark, root or run_folder(spark, f"trips-{mode}"), TRIPS, mode, **options)
     instants = ch.completed_instants(commits)
     try:
