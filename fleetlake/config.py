@@ -46,5 +46,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str):
-    """Read one Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<folder>/<name>.parquet``.
+
+    The topic table is spread over all cores when its files scan in fewer
+    partitions, since every job parses its JSON values.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if name == "messages":
+        from fleetlake.sources.topic import spread_narrow_scan
+
+        df = spread_narrow_scan(df)
+    return df

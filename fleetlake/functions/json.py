@@ -60,6 +60,16 @@ def parse_envelope(value: Column) -> Column:
     return F.from_json(value, ENVELOPE_SCHEMA, _PARSE_OPTIONS)
 
 
+def with_envelope(df, value: str = "value", name: str = "env"):
+    """``df`` plus its parsed envelope as column ``name``, computed exactly once per row.
+
+    The parse sits in a one-row generator: Catalyst does not push filters on
+    generated columns below a generator, so predicates on envelope fields do not
+    re-run ``from_json`` once per predicate.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_envelope(F.col(value)).alias(name)))))
+
+
 def is_json_object(env: Column) -> Column:
     """True when the parsed envelope came from a complete JSON object."""
     return env.isNotNull() & env[CORRUPT_FIELD].isNull()

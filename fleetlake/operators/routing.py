@@ -21,6 +21,7 @@ from fleetlake.functions.json import (
     is_json_object,
     parse_envelope,
     payload_rows,
+    with_envelope,
 )
 from fleetlake.sources.topic import RECORD_ID
 
@@ -67,9 +68,9 @@ def routed_messages(messages: DataFrame, routes: DataFrame, value_type=PAYLOAD_M
     Repeated records are not removed here; callers deduplicate where counts need it.
     """
     env = F.col("env")
-    df = messages.select(
-        *RECORD_ID, "key", "timestamp", parse_envelope(F.col("value")).alias("env")
-    ).where(is_json_object(env))
+    df = with_envelope(messages.select(*RECORD_ID, "key", "timestamp", "value")).where(
+        is_json_object(env)
+    )
     df = match_routes(df, routes, env["name"])
     return df.select(
         *RECORD_ID,

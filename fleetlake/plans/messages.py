@@ -18,9 +18,9 @@ from fleetlake.functions.json import (
     PAYLOAD_VARIANT_MAP,
     kind_bit,
     merged_type,
-    parse_envelope,
     is_json_object,
     variant_kind,
+    with_envelope,
 )
 from fleetlake.operators.routing import (
     PAYLOAD_ID,
@@ -40,10 +40,10 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 def envelopes(messages: DataFrame) -> DataFrame:
     """Distinct messages that are JSON objects, with their parsed envelope ``env``."""
-    env = parse_envelope(F.col("value"))
     return (
-        messages.select(*RECORD_ID, env.alias("env"))
+        with_envelope(messages.select(*RECORD_ID, "value"))
         .where(is_json_object(F.col("env")))
+        .drop("value")
         .dropDuplicates(RECORD_ID)
     )
 
@@ -261,12 +261,11 @@ def rejection_reason(messages: DataFrame, routes: DataFrame) -> DataFrame:
     from fleetlake.functions.json import payload_rows as payload_array
     from fleetlake.operators.routing import route_names
 
-    env = parse_envelope(F.col("value"))
     kinds = F.from_json(F.col("value"), PAYLOAD_VARIANT_MAP)
     names = route_names(routes)
     name = F.col("env.name")
     known = name.isin(names) if names is not None else F.lit(None)
-    df = messages.select(*RECORD_ID, "key", "value", env.alias("env"), kinds.alias("kinds"))
+    df = with_envelope(messages.select(*RECORD_ID, "key", "value")).withColumn("kinds", kinds)
     name_kind = variant_kind(F.try_element_at("kinds", F.lit("name")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
