@@ -482,3 +482,67 @@ def incremental_partition_totals(spark: SparkSession, tables: str) -> DataFrame:
         totals.consume(table, c)
     totals.consume(table, table.commits()[-1])
     return totals.read()
+
+
+# --- reference SQL --------------------------------------------------------------------
+# Plain SQL statements of what some reads return, over tables named trip_changes and
+# trip_commits; used to check the DataFrame jobs against an independent engine.
+
+_VALID_SQL = (
+    "WITH v AS (SELECT DISTINCT * FROM trip_changes WHERE uuid IS NOT NULL "
+    "AND op IN ('upsert', 'delete') AND commit_time IN "
+    "(SELECT commit_time FROM trip_commits WHERE state = 'completed')"
+)
+_WINNERS_SQL = (
+    "), w AS (SELECT *, row_number() OVER (PARTITION BY partitionpath, uuid "
+    "ORDER BY commit_time DESC, ts DESC, change_id DESC) AS rn FROM v)"
+)
+_SNAPSHOT_COLUMNS_SQL = (
+    "commit_time AS _commit_time, uuid, partitionpath, ts, rider, driver, fare, "
+    "begin_lat, begin_lon, end_lat, end_lon"
+)
+
+#: Current version of every live record.
+SNAPSHOT_READ_SQL = (
+    f"{_VALID_SQL}{_WINNERS_SQL} SELECT {_SNAPSHOT_COLUMNS_SQL} FROM w WHERE rn = 1 AND op = 'upsert'"
+)
+
+#: The table as of the default time-travel instant.
+TIME_TRAVEL_READ_SQL = (
+    f"{_VALID_SQL} AND commit_time <= '{TIME_TRAVEL_AT}'{_WINNERS_SQL} "
+    f"SELECT {_SNAPSHOT_COLUMNS_SQL} FROM w WHERE rn = 1 AND op = 'upsert'"
+)
+
+#: Records whose winning change is after the default incremental start.
+INCREMENTAL_READ_SQL = (
+    f"{_VALID_SQL}{_WINNERS_SQL} SELECT {_SNAPSHOT_COLUMNS_SQL} FROM w "
+    f"WHERE rn = 1 AND op = 'upsert' AND commit_time > '{INCREMENTAL_AFTER}'"
+)
+
+#: Records and fare total per partition of the snapshot.
+PARTITION_TOTALS_REFERENCE_SQL = (
+    f"{_VALID_SQL}{_WINNERS_SQL} SELECT partitionpath, COUNT(*) AS records, SUM(fare) AS fare_total "
+    "FROM w WHERE rn = 1 AND op = 'upsert' GROUP BY partitionpath"
+)
+
+#: Records removed by a delete and not re-inserted.
+DELETED_RECORDS_SQL = (
+    f"{_VALID_SQL}{_WINNERS_SQL} SELECT uuid, partitionpath, commit_time AS deleted_at "
+    "FROM w WHERE rn = 1 AND op = 'delete'"
+)
+
+#: Change rows of commits that never completed.
+UNCOMMITTED_CHANGES_SQL = (
+    "SELECT DISTINCT c.change_id, c.commit_time, t.state, c.uuid FROM trip_changes c "
+    "LEFT JOIN trip_commits t ON c.commit_time = t.commit_time "
+    "WHERE c.commit_time NOT IN (SELECT commit_time FROM trip_commits WHERE state = 'completed')"
+)
+
+REFERENCE_SQL = {
+    "snapshot_read": SNAPSHOT_READ_SQL,
+    "time_travel_read": TIME_TRAVEL_READ_SQL,
+    "incremental_read": INCREMENTAL_READ_SQL,
+    "sql_view": PARTITION_TOTALS_REFERENCE_SQL,
+    "delete_by_key": DELETED_RECORDS_SQL,
+    "uncommitted_changes": UNCOMMITTED_CHANGES_SQL,
+}
