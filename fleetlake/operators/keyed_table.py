@@ -115,10 +115,15 @@ def _pvalue(row, spec: TableSpec):
 
 
 class KeyedTable:
-    """One keyed table under ``root``; ``mode`` is ``cow`` or ``mor``."""
+    """One keyed table under ``root``; ``mode`` is ``cow`` or ``mor``.
+
+    ``bloom_key`` writes a Parquet Bloom filter on a single-column key. Each
+    filter is sized by Parquet's defaults per file, so turn it on only for
+    tables with few, large files and frequent point lookups.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec = TRIPS, mode: str = "mor",
-                 max_records_per_file: int | None = None, bloom_key: bool = True):
+                 max_records_per_file: int | None = None, bloom_key: bool = False):
         if mode not in ("cow", "mor"):
             raise ValueError("mode is 'cow' or 'mor'")
         if spec.partition_by and len(spec.partition_by) > 1 and mode == "cow":

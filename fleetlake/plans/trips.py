@@ -403,11 +403,12 @@ def erase_requested_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def key_lookup(spark: SparkSession, tables: str, max_inline: int = 10_000) -> DataFrame:
-    """Current records for the requested keys, read from the key-sorted stored table.
+    """Current records for the requested keys, read from the stored table.
 
-    The table's files carry a Bloom filter on ``uuid``, so a pushed-down ``IN``
-    filter skips row groups without the keys; past ``max_inline`` keys a
-    ``left_semi`` join is used instead.
+    Up to ``max_inline`` keys become an ``IN`` filter pushed into the Parquet
+    scan, where row-group statistics (and Bloom filters, for tables written
+    with ``bloom_key``) skip data without the keys; past that a ``left_semi``
+    join is used instead.
     """
     table = build_table(spark, tables, "mor")
     keys = _requests(spark, tables).select("norm").distinct()
