@@ -485,7 +485,7 @@ def incremental_partition_totals(spark: SparkSession, tables: str) -> DataFrame:
     return totals.read()
 
 
-# --- reference SQL --------------------------------------------------------------------
+# --- equivalent SQL ----------------------------------------------------------------------
 # Plain SQL statements of what some reads return, over tables named trip_changes and
 # trip_commits; used to check the DataFrame jobs against an independent engine.
 
@@ -521,7 +521,7 @@ INCREMENTAL_READ_SQL = (
 )
 
 #: Records and fare total per partition of the snapshot.
-PARTITION_TOTALS_REFERENCE_SQL = (
+PARTITION_TOTALS_EQUIVALENT_SQL = (
     f"{_VALID_SQL}{_WINNERS_SQL} SELECT partitionpath, COUNT(*) AS records, SUM(fare) AS fare_total "
     "FROM w WHERE rn = 1 AND op = 'upsert' GROUP BY partitionpath"
 )
@@ -539,11 +539,11 @@ UNCOMMITTED_CHANGES_SQL = (
     "WHERE c.commit_time NOT IN (SELECT commit_time FROM trip_commits WHERE state = 'completed')"
 )
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     "snapshot_read": SNAPSHOT_READ_SQL,
     "time_travel_read": TIME_TRAVEL_READ_SQL,
     "incremental_read": INCREMENTAL_READ_SQL,
-    "sql_view": PARTITION_TOTALS_REFERENCE_SQL,
+    "sql_view": PARTITION_TOTALS_EQUIVALENT_SQL,
     "delete_by_key": DELETED_RECORDS_SQL,
     "uncommitted_changes": UNCOMMITTED_CHANGES_SQL,
 }

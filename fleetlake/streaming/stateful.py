@@ -111,7 +111,7 @@ def minute_counts(records: DataFrame, routes: DataFrame, lateness: str = "10 min
     """Distinct messages per route in one-minute event-time windows, closed by a watermark.
 
     Messages later than ``lateness`` behind the newest event time are dropped
-    from the windowed counts (the watermark's contract); the window state is
+    from the windowed counts (the watermark's rule); the window state is
     then freed, which bounds it however long the stream runs.
     """
     rep = reporting(routed_messages(records, routes)).withColumn(
