@@ -9,17 +9,18 @@ from fleetlake.config import apply_recommended_conf
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = (
         SparkSession.builder.master("local[*]")
         .appName("fleetlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", checkpoint)
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
+    sc = s.sparkContext
+    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     apply_recommended_conf(s)
     yield s
     s.stop()
