@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fleetlake.llm.text_arrays import limit_batches
-from fleetlake.llm.tokens import token_ids
+from fleetlake.llm.tokens import one_thread, token_ids
 
 
 @dataclass(frozen=True)
@@ -61,26 +60,29 @@ class Packer:
                 self._place(int(i), int(start[i]), int(cap[0]), 0)
                 self.next_sequence += 1
                 start[i], left[i], quiet[i] = start[i] + cap[0], left[i] - cap[0], max(0, quiet[i] - cap[0])
-        order = np.argsort(-left, kind="stable")
-        order = order[left[order] > 0]
-        needs = np.stack([left[order], np.ones(len(order)), left[order] - quiet[order]], axis=1) / cap
-        room, offset = cap.copy(), 0
-        while len(order):
-            free = room / cap
-            fits = (needs <= free + 1e-12).all(axis=1)
-            whole = fits.any()
-            k = int(np.argmax(np.where(fits, needs @ free, -1.0) if whole else needs @ free))
-            i = order[k]
-            take = int(left[i]) if whole else int(min(left[i], room[0], quiet[i] + room[2])) * (room[1] >= 1)
+        waiting = np.flatnonzero(left)
+        needs = np.stack([left, np.ones(len(left)), left - quiet])[:, waiting] / cap[:, None]
+        room, offset, n = cap.copy(), 0, len(waiting)
+        while n:
+            free, now = room / cap, needs[:, :n]
+            aligned = free @ now
+            fits = (now[0] <= free[0]) & (now[1] <= free[1] + 1e-12) & (now[2] <= free[2])
+            k = int(np.argmax(aligned * fits))
+            whole, i = bool(fits[k]), waiting[k]
+            if not whole:
+                k = int(np.argmax(aligned))
+                i = waiting[k]
+            take = int(left[i] if whole else min(left[i], room[0], quiet[i] + room[2]) * (room[1] >= 1))
             if take:
                 self._place(int(i), int(start[i]), take, offset)
                 offset += take
                 room -= [take, 1, max(0, take - quiet[i])]
                 start[i], left[i], quiet[i] = start[i] + take, left[i] - take, max(0, quiet[i] - take)
             if left[i]:
-                needs[k] = np.array([left[i], 1, left[i] - quiet[i]]) / cap
+                needs[:, k] = np.array([left[i], 1, left[i] - quiet[i]]) / cap
             else:
-                order, needs = np.delete(order, k), np.delete(needs, k, axis=0)
+                n -= 1
+                waiting[k], needs[:, k] = waiting[n], needs[:, n]
             if not take or room[0] < 1:
                 self.next_sequence += 1
                 room, offset = cap.copy(), 0
@@ -119,7 +121,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], content: str, divider: tuple[str, int], end_id: int, limits: Limits) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(content)
+    tokenizer = one_thread(content)
     packer = Packer(limits, TaskContext.get().partitionId() << 40)
     for group in _groups(batches):
         if not group.num_rows:
