@@ -43,8 +43,8 @@ _LETTERS[0x41:0x5B] += 0x20
 def grams(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of (row, n-gram): every place of every whole text, edges as separators."""
     data, offsets = text_bytes(text)
-    data = np.insert(_LETTERS[data], np.repeat(offsets, GRAM - 2), 0)
-    offsets = offsets + np.arange(len(offsets)) * (GRAM - 2)
+    data = np.insert(_LETTERS[data], np.repeat(offsets, GRAM - 1), 0)
+    offsets = offsets + np.arange(len(offsets)) * (GRAM - 1)
     for a in range(0, len(data) - GRAM + 1, _CHUNK):
         part = data[a : a + _CHUNK + GRAM - 1]
         n = len(part) - GRAM + 1
@@ -53,8 +53,7 @@ def grams(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             code = code << np.uint64(8) | part[k : k + n]
             letters += part[k : k + n] != 0
         keep = np.flatnonzero(letters >= MIN_LETTERS)
-        # The middle byte says which text an n-gram belongs to.
-        yield np.searchsorted(offsets, keep + a + GRAM // 2, "right") - 1, code[keep]
+        yield np.searchsorted(offsets, keep + a, "right") - 1, code[keep]
 
 
 @dataclass
