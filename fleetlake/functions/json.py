@@ -41,7 +41,7 @@ ENVELOPE_SCHEMA = StructType(
         StructField("numerics", StringType()),
         StructField("action", StringType()),
         StructField("columns", StringType()),
-        StructField("snapshot", ArrayType(StringType())),
+        StructField("snapshot", StringType()),
         StructField(CORRUPT_FIELD, StringType()),
     ]
 )
@@ -52,7 +52,8 @@ PAYLOAD_MAP = MapType(StringType(), StringType())
 #: A payload object as field name -> VARIANT value, for telling JSON kinds apart.
 PAYLOAD_VARIANT_MAP = MapType(StringType(), VariantType())
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **_STRICT}
 
 
 def parse_envelope(value: Column) -> Column:
@@ -77,7 +78,12 @@ def is_json_object(env: Column) -> Column:
 
 def as_payload_map(text: Column, value_type=PAYLOAD_MAP) -> Column:
     """Parse one JSON object into a map; null unless ``text`` is an object."""
-    return F.from_json(text, value_type)
+    return F.from_json(text, value_type, _STRICT)
+
+
+def snapshot_elements(env: Column) -> Column:
+    """The elements of ``snapshot`` as JSON text; null unless it is an array."""
+    return F.from_json(env["snapshot"], ArrayType(StringType()), _STRICT)
 
 
 def payload_rows(env: Column, value_type=PAYLOAD_MAP) -> Column:
@@ -91,7 +97,7 @@ def payload_rows(env: Column, value_type=PAYLOAD_MAP) -> Column:
     from_columns = F.array(F.struct(F.lit(0).alias("position"), cols.alias("fields")))
     from_snapshot = F.filter(
         F.transform(
-            F.coalesce(env["snapshot"], F.array().cast(ArrayType(StringType()))),
+            F.coalesce(snapshot_elements(env), F.array().cast(ArrayType(StringType()))),
             lambda x, i: F.struct(
                 i.alias("position"), as_payload_map(x, value_type).alias("fields")
             ),
@@ -115,13 +121,14 @@ KIND_BITS = {"bigint": 1, "double": 2, "boolean": 4, "struct": 8, "array": 16, "
 def variant_kind(v: Column) -> Column:
     """JSON kind of a VARIANT value: bigint, double, boolean, struct, array, string or null.
 
-    Integers (no fraction or exponent) are ``bigint``; other numbers ``double``.
+    Numbers written without point or exponent are ``bigint``, others (``2.0``, ``1e3``) ``double``.
     """
     t = F.schema_of_variant(v)
     return (
         F.when(v.isNull() | (t == F.lit("VOID")), F.lit(None).cast("string"))
         .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("bigint"))
+        # Integers beyond 64 bits; with fewer digits and no scale, a point was written.
+        .when(t.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit("bigint"))
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("double"))
         .when(t == F.lit("BOOLEAN"), F.lit("boolean"))
         .when(t.startswith("OBJECT"), F.lit("struct"))

@@ -21,8 +21,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest list of commit instants inlined as an ``IN`` set; longer lists are joined.
-MAX_INLINE_INSTANTS = 100_000
 
 #: Instant that sorts before every real instant ("read everything").
 BEGINNING = "00000000000000"
@@ -57,20 +55,19 @@ def _winner_order(spec: TableSpec, with_commit: bool = True) -> list[Column]:
     return order + [F.col(spec.order_by).desc_nulls_last(), F.col(spec.tie_breaker).desc_nulls_last()]
 
 
+def completed(commits: DataFrame) -> DataFrame:
+    """Distinct instants of completed commits."""
+    return commits.where(F.col("state") == "completed").select("commit_time").distinct()
+
+
 def completed_instants(commits: DataFrame) -> list[str]:
     """Instants of completed commits, ascending."""
-    rows = (
-        commits.where(F.col("state") == "completed").select("commit_time").distinct()
-        .limit(MAX_INLINE_INSTANTS + 1).collect()
-    )
-    if len(rows) > MAX_INLINE_INSTANTS:
-        raise ValueError("commit timeline too long to inline; compact the timeline first")
-    return sorted(r["commit_time"] for r in rows)
+    return sorted(r["commit_time"] for r in completed(commits).collect())
 
 
 def in_completed(changes: DataFrame, commits: DataFrame) -> DataFrame:
     """Change rows that belong to a completed commit."""
-    return changes.where(F.col("commit_time").isin(completed_instants(commits)))
+    return changes.join(completed(commits), "commit_time", "left_semi").select(changes.columns)
 
 
 def valid_changes(changes: DataFrame, commits: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
@@ -167,7 +164,7 @@ def live_counts(valid: DataFrame, instants: list[str], spec: TableSpec = TRIPS)
 
 def normalized_key(c: Column) -> Column:
     """A requested key as compared with stored keys: trimmed and lower-cased."""
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def stale_updates(valid: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:

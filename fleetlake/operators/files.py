@@ -16,21 +16,21 @@ def largest_file(spark: SparkSession, path: str) -> int:
     return int(m or 0)
 
 
-def write_sized(df: DataFrame, path: str, max_bytes: int, fill: float = 0.8, attempts: int = 4) -> int:
+def write_sized(df: DataFrame, path: str, max_bytes: int, fill: float = 0.8) -> int:
     """Write ``df`` as Parquet files of about ``max_bytes`` at most; returns rows per file.
 
     Spark bounds files by rows (``maxRecordsPerFile``); the row bound starts
-    from a guess and is corrected from the measured size of the written files.
+    from a guess and is corrected from the measured size of the written files,
+    until every file fits or holds a single row.
     """
     spark = df.sparkSession
     rows_per_file = max(1, int(max_bytes * fill) // _GUESS_BYTES_PER_ROW)
-    for _ in range(attempts):
+    while True:
         df.write.mode("overwrite").option("maxRecordsPerFile", str(rows_per_file)).parquet(path)
         size = largest_file(spark, path)
-        if size <= max_bytes:
+        if size <= max_bytes or rows_per_file == 1:
             return rows_per_file
         rows_per_file = max(1, int(rows_per_file * max_bytes * fill / size))
-    return rows_per_file
 
 
 def register_external(spark: SparkSession, name: str, path: str, schema: StructType,

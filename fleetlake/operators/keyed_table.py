@@ -56,9 +56,6 @@ TIMELINE_SCHEMA = StructType(
 
 META = ["_commit_time", "_record_key", "_partition_path", "_deleted"]
 
-#: Largest number of (version, partition) pairs expressed as a pruning filter.
-MAX_PRUNING_PAIRS = 5_000
-
 
 class HorizonError(ValueError):
     """An as-of read older than the retention horizon."""
@@ -302,31 +299,17 @@ class KeyedTable:
         newest: dict = {}
         for e in self.timeline():
             if e.action == "commit" and e.instant <= t:
-                for p in e.partitions or [None]:
+                for p in [None] if e.partitions is None else e.partitions:
                     newest[p] = max(newest.get(p, e.instant), e.instant)
         if partitions is not None:
             want = set(partitions)
             newest = {p: v for p, v in newest.items() if p in want}
-        by_version: dict[str, list] = {}
-        for p, v in newest.items():
-            by_version.setdefault(v, []).append(p)
-        if len(newest) > MAX_PRUNING_PAIRS:
-            pairs = self.spark.createDataFrame(
-                [(v, p) for p, v in newest.items()], "_version string, _p string")
-            return scan.where(F.col("_kind") == "full").join(
-                F.broadcast(pairs),
-                (scan["_version"] == pairs["_version"])
-                & scan[self.spec.partition_by[0]].eqNullSafe(pairs["_p"]) if self.spec.partition_by
-                else scan["_version"] == pairs["_version"],
-                "left_semi",
-            )
-        cond = F.lit(False)
-        for v, ps in by_version.items():
-            c = F.col("_version") == v
-            if self.spec.partition_by:
-                c = c & self._partition_filter(ps)
-            cond = cond | c
-        return scan.where((F.col("_kind") == "full") & cond)
+        pairs = self.spark.createDataFrame([(v, p) for p, v in newest.items()], "_v string, _p string")
+        match = F.col("_version") == F.col("_v")
+        if self.spec.partition_by:
+            match = match & F.col(self.spec.partition_by[0]).eqNullSafe(F.col("_p"))
+        full = scan.where((F.col("_kind") == "full") & F.col("_version").isin(sorted(set(newest.values()))))
+        return full.join(pairs, match, "left_semi")
 
     def snapshot(self, instant: str | None = None) -> DataFrame:
         """Live rows at ``instant`` without the ``_deleted`` flag."""
@@ -394,18 +377,20 @@ class KeyedTable:
             return
         rows = stamp(batches.where(F.col("commit_time").isin(todo)), self.spec)
         rows = rows.withColumn("_kind", F.lit("delta")).withColumn("_version", F.col("_commit_time"))
-        obs = Observation()
         null_key = F.lit(False)
         for k in self.spec.key:
             null_key = null_key | F.col(k).isNull()
-        rows = rows.observe(obs, F.count(F.when(null_key, 1)).alias("null_keys"))
-        w = rows.write.mode("append")
+        if not rows.where(null_key).isEmpty():
+            raise ValueError("rows with a null record key; nothing written")
+        folders = ["_kind", "_version", *self.spec.partition_by]
+        # One task gathers each folder's rows; a folder with very many is split.
+        rows = rows.hint("rebalance", *[F.col(c) for c in folders])
+        # Only this load's folders are replaced, so a repeated load adds nothing twice.
+        w = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if self.bloom_key and len(self.spec.key) == 1:
             w = w.option(f"parquet.bloom.filter.enabled#{self.spec.key[0]}", "true")
-        w.partitionBy("_kind", "_version", *self.spec.partition_by).parquet(self._data())
+        w.partitionBy(*folders).parquet(self._data())
         self._remember_schema(rows.drop("_kind", "_version").schema)
-        if obs.get["null_keys"]:
-            raise ValueError(f"{obs.get['null_keys']} rows with a null record key; nothing committed")
         es = self.entries()
         gen = self.generation()
         new = [Entry(len(es) + j + 1, "commit", i, None, gen, None, None) for j, i in enumerate(todo)]
@@ -419,10 +404,13 @@ class KeyedTable:
         """Fold the changes up to ``instant`` (default: newest) into a new base.
 
         Copy-on-write tables are merged at every commit and need no compaction.
+        An instant that already has a base keeps it: a folder in use is never rewritten.
         """
         if self.mode == "cow":
             return None
         t = instant or self.commits()[-1]
+        if t in self._bases(t):
+            return t
         base = self.rows(t).drop("_gen", "_kind", "_version")
         self._write(base, self._folder("base", t))
         self._append_entry("compaction", t)
@@ -438,7 +426,7 @@ class KeyedTable:
         if len(commits) <= n:
             return None
         h = commits[-n]
-        if self.mode == "mor":
+        if self.mode == "mor" and h not in self._bases(h):
             base = self.rows(h).drop("_gen", "_kind", "_version")
             self._write(base, self._folder("base", h))
         self._append_entry("clean", h)
@@ -467,8 +455,3 @@ class KeyedTable:
             w = w.partitionBy(*self.spec.partition_by)
         w.parquet(path)
         return snap
-
-
-def stored_changes(table: KeyedTable) -> DataFrame:
-    """Every retained stored row of the current generation, tombstones included."""
-    return table._scan()

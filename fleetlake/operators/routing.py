@@ -6,8 +6,7 @@ the subscribed route names exactly. Its payload rows are the ``columns`` object
 row is identified by ``(topic, partition, offset, position)``, which is stable
 across reruns and independent of how the input is partitioned.
 
-Nothing here collects data: only the (small, size-checked) list of route names
-reaches the driver, and it becomes an ``IN`` set inside the scan's filter.
+Messages are matched by a join with the routes, however many there are.
 """
 
 from __future__ import annotations
@@ -19,47 +18,29 @@ from fleetlake.functions.json import (
     PAYLOAD_MAP,
     event_seconds,
     is_json_object,
-    parse_envelope,
     payload_rows,
     with_envelope,
 )
 from fleetlake.sources.topic import RECORD_ID
 
-#: Largest route list that is inlined as an ``IN`` set; longer lists are joined.
-MAX_INLINE_ROUTES = 10_000
-
 #: Transport and identity columns a payload field may not replace (compared ignoring case).
 RESERVED_NAMES = ("key", "value", "topic", "partition", "offset", "timestamp", "id", "route", "position")
 
 PAYLOAD_ID = RECORD_ID + ["position"]
 
 
-def route_names(routes: DataFrame) -> list[str] | None:
-    """Subscribed route names, or None when there are too many to inline."""
-    rows = (
-        routes.select("route").where(F.col("route").isNotNull()).distinct()
-        .limit(MAX_INLINE_ROUTES + 1).collect()
-    )
-    if len(rows) > MAX_INLINE_ROUTES:
-        return None
+def route_names(routes: DataFrame) -> list[str]:
+    """Subscribed route names; an ingest writes one table for each."""
+    rows = routes.select("route").where(F.col("route").isNotNull()).distinct().collect()
     return sorted(r["route"] for r in rows)
 
 
 def match_routes(df: DataFrame, routes: DataFrame, name: Column) -> DataFrame:
-    names = route_names(routes)
-    if names is not None:
-        return df.where(name.isin(names))
+    """Rows whose ``name`` equals a subscribed route."""
     subscribed = routes.select(F.col("route").alias("_route")).distinct()
     return df.join(subscribed, name == F.col("_route"), "left_semi")
 
 
-def parsed(messages: DataFrame) -> DataFrame:
-    """Messages with their parsed envelope ``env`` and the flag ``is_object``."""
-    return messages.withColumn("env", parse_envelope(F.col("value"))).withColumn(
-        "is_object", is_json_object(F.col("env"))
-    )
-
-
 def routed_messages(messages: DataFrame, routes: DataFrame, value_type=PAYLOAD_MAP) -> DataFrame:
     """Routed messages with route, host, event time and their payload rows.
 
@@ -88,11 +69,6 @@ def reporting(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("host").isNotNull() & F.col("event_time").isNotNull())
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per topic record identity; repeated deliveries of a record are copies."""
-    return df.dropDuplicates(RECORD_ID)
-
-
 def payload_table(routed: DataFrame, *extra: str) -> DataFrame:
     """One row per payload row: route, identity, position, fields, plus ``extra`` columns."""
     return routed.select("route", *RECORD_ID, *extra, F.inline("payloads"))
@@ -105,11 +81,6 @@ def long_form(payloads: DataFrame, *extra: str) -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
-def field(name: str) -> Column:
-    """A payload field of the ``fields`` map as text (null when absent)."""
-    return F.try_element_at(F.col("fields"), F.lit(name))
-
-
 def latest_order() -> Column:
     """Ordering of a host's messages on a route: event time, arrival, partition, offset."""
     return F.struct("event_time", "timestamp", "partition", "offset")

@@ -18,6 +18,7 @@ from fleetlake.functions.json import (
     PAYLOAD_VARIANT_MAP,
     kind_bit,
     merged_type,
+    snapshot_elements,
     is_json_object,
     variant_kind,
     with_envelope,
@@ -39,13 +40,8 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 
 def envelopes(messages: DataFrame) -> DataFrame:
-    """Distinct messages that are JSON objects, with their parsed envelope ``env``."""
-    return (
-        with_envelope(messages.select(*RECORD_ID, "value"))
-        .where(is_json_object(F.col("env")))
-        .drop("value")
-        .dropDuplicates(RECORD_ID)
-    )
+    """Messages that are JSON objects, with their parsed envelope ``env``; repeats are kept."""
+    return with_envelope(messages.select(*RECORD_ID, "value")).where(is_json_object(F.col("env"))).drop("value")
 
 
 def envelope_summary(messages: DataFrame) -> DataFrame:
@@ -55,16 +51,18 @@ def envelope_summary(messages: DataFrame) -> DataFrame:
         F.col("env.name").alias("name"),
         F.col("env.hostIdentifier").alias("hostIdentifier"),
         F.col("env.columns").alias("columns"),
-        F.size("env.snapshot").alias("snapshot_size"),
+        F.size(snapshot_elements(F.col("env"))).alias("snapshot_size"),
     ).withColumn(
         "snapshot_size", F.when(F.col("snapshot_size") >= 0, F.col("snapshot_size")).cast("int")
-    )
+    ).dropDuplicates(RECORD_ID)
 
 
 def envelope_fields(messages: DataFrame) -> DataFrame:
     """The scalar envelope fields of each distinct message lifted to columns, as text."""
     names = ["name", "hostIdentifier", "calendarTime", "unixTime", "epoch", "counter", "action"]
-    return envelopes(messages).select(*RECORD_ID, *[F.col(f"env.{n}").alias(n) for n in names])
+    return envelopes(messages).select(
+        *RECORD_ID, *[F.col(f"env.{n}").alias(n) for n in names]
+    ).dropDuplicates(RECORD_ID)
 
 
 def envelope_lookup(messages: DataFrame) -> DataFrame:
@@ -73,13 +71,13 @@ def envelope_lookup(messages: DataFrame) -> DataFrame:
     return (
         messages.select(*RECORD_ID, m.alias("m"))
         .where(F.col("m").isNotNull())
-        .dropDuplicates(RECORD_ID)
         .select(
             *RECORD_ID,
             F.try_element_at("m", F.lit("name")).alias("name"),
             F.try_element_at("m", F.lit("hostIdentifier")).alias("host"),
             F.try_element_at("m", F.lit("unixTime")).alias("unix_time"),
         )
+        .dropDuplicates(RECORD_ID)
     )
 
 
@@ -89,8 +87,8 @@ def routed(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def payload_rows(messages: DataFrame, routes: DataFrame, *extra: str) -> DataFrame:
-    """Distinct routed payload rows: route, identity, position, fields and ``extra``."""
-    return payload_table(routed_messages(messages, routes), *extra).dropDuplicates(PAYLOAD_ID)
+    """Routed payload rows: route, identity, position, fields and ``extra``; repeats are kept."""
+    return payload_table(routed_messages(messages, routes), *extra)
 
 
 def payload_long_form(messages: DataFrame, routes: DataFrame, fill: str | None = None) -> DataFrame:
@@ -127,19 +125,19 @@ def exploded_payloads(messages: DataFrame, routes: DataFrame) -> DataFrame:
     return payload_rows(messages, routes).select(
         "route", *PAYLOAD_ID,
         F.size(F.map_filter("fields", lambda k, v: v.isNotNull())).cast("int").alias("fields"),
-    )
+    ).dropDuplicates(PAYLOAD_ID)
 
 
 def payload_ids(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """The stable identity (topic, partition, offset, position) of every routed payload row."""
-    return payload_rows(messages, routes).select(*PAYLOAD_ID)
+    return payload_rows(messages, routes).select(*PAYLOAD_ID).distinct()
 
 
 def with_metadata(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Every routed payload row beside the key, timestamp and host of its own message."""
     return payload_rows(messages, routes, "key", "timestamp", "host").select(
         *PAYLOAD_ID, "key", "timestamp", "host"
-    )
+    ).dropDuplicates(PAYLOAD_ID)
 
 
 def reserved_safe(fields_col: str = "fields", prefix: str = "payload_"):
@@ -158,7 +156,7 @@ def colliding_fields(messages: DataFrame, routes: DataFrame) -> DataFrame:
     return rows.select(
         *PAYLOAD_ID, "timestamp",
         F.try_element_at("safe", F.lit("payload_timestamp")).alias("payload_timestamp"),
-    )
+    ).dropDuplicates(PAYLOAD_ID)
 
 
 def route_payload_counts(messages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -188,19 +186,10 @@ def non_empty_routes(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def first_rows(messages: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` smallest distinct record identities, ascending, with key and timestamp.
-
-    The candidates are the smallest rows of a bounded top-k; only when copies
-    crowd out distinct records among them does it fall back to a full distinct.
-    """
+    """The ``n`` smallest distinct record identities, ascending, with key and timestamp."""
     cols = [*RECORD_ID, "key", "timestamp"]
     order = [F.asc(c) for c in RECORD_ID]
-    cand = messages.select(*cols).orderBy(*order).limit(4 * n)
-    enough = cand.select(*RECORD_ID).distinct().count() >= min(
-        n, messages.select(*RECORD_ID).limit(4 * n).count()
-    )
-    base = cand if enough else messages.select(*cols)
-    top = base.dropDuplicates(RECORD_ID).orderBy(*order).limit(n)
+    top = messages.select(*cols).dropDuplicates(RECORD_ID).orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *cols)
 
@@ -249,38 +238,37 @@ def typed_system_info(messages: DataFrame, routes: DataFrame) -> DataFrame:
     names = ["hostname", "uuid", "cpu_brand", "cpu_logical_cores", "cpu_sockets", "computer_name"]
     return rows.select(
         *PAYLOAD_ID, *[F.try_element_at("fields", F.lit(n)).alias(n) for n in names]
-    )
+    ).dropDuplicates(PAYLOAD_ID)
 
 
 def rejection_reason(messages: DataFrame, routes: DataFrame) -> DataFrame:
-    """Distinct messages with the first reason they cannot be ingested, or null if they can.
+    """Messages with the first reason they cannot be ingested, or null if they can; repeats are kept.
 
     Reasons, in order: null_value, empty, not_json, no_name (no string ``name``),
     unknown_route, no_payload (no columns object, no snapshot array, or no rows).
     """
     from fleetlake.functions.json import payload_rows as payload_array
-    from fleetlake.operators.routing import route_names
 
     kinds = F.from_json(F.col("value"), PAYLOAD_VARIANT_MAP)
-    names = route_names(routes)
     name = F.col("env.name")
-    known = name.isin(names) if names is not None else F.lit(None)
+    known = routes.select(F.col("route").alias("_route")).distinct()
     df = with_envelope(messages.select(*RECORD_ID, "key", "value")).withColumn("kinds", kinds)
+    df = df.join(known, name == F.col("_route"), "left")
     name_kind = variant_kind(F.try_element_at("kinds", F.lit("name")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("value").rlike(r"^\s*$"), F.lit("empty"))
         .when(~is_json_object(F.col("env")), F.lit("not_json"))
         .when(name.isNull() | (F.coalesce(name_kind, F.lit("string")) != F.lit("string")), F.lit("no_name"))
-        .when(~known, F.lit("unknown_route"))
+        .when(F.col("_route").isNull(), F.lit("unknown_route"))
         .when(F.size(payload_array(F.col("env"))) == 0, F.lit("no_payload"))
     )
-    return df.select(*RECORD_ID, "key", "value", reason.alias("reason")).dropDuplicates(RECORD_ID)
+    return df.select(*RECORD_ID, "key", "value", reason.alias("reason"))
 
 
 def quarantine(messages: DataFrame, routes: DataFrame, path: str) -> DataFrame:
     """Write messages that cannot be ingested, with raw key, value and reason, to ``path``."""
-    bad = rejection_reason(messages, routes).where(F.col("reason").isNotNull())
+    bad = rejection_reason(messages, routes).where(F.col("reason").isNotNull()).dropDuplicates(RECORD_ID)
     bad.write.mode("overwrite").parquet(path)
     return messages.sparkSession.read.parquet(path)
 

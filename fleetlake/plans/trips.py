@@ -348,6 +348,8 @@ def _kept_changes(table: KeyedTable) -> DataFrame:
     """Stored change rows that a read at or after the horizon can still reach."""
     h = table.horizon()
     scan = table._scan()
+    if h is None:
+        return scan.where(F.col("_kind") == "delta")
     later = scan.where((F.col("_kind") == "delta") & (F.col("_version") > F.lit(h)))
     base = scan.where((F.col("_kind") == "base") & (F.col("_version") == F.lit(h)))
     return later.unionByName(base)
@@ -402,20 +404,10 @@ def erase_requested_keys(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def key_lookup(spark: SparkSession, tables: str, max_inline: int = 10_000) -> DataFrame:
-    """Current records for the requested keys, read from the stored table.
-
-    Up to ``max_inline`` keys become an ``IN`` filter pushed into the Parquet
-    scan, where row-group statistics (and Bloom filters, for tables written
-    with ``bloom_key``) skip data without the keys; past that a ``left_semi``
-    join is used instead.
-    """
-    table = build_table(spark, tables, "mor")
+def key_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """Current records of the stored table whose key was requested, case and padding ignored."""
+    snap = _snapshot_of(build_table(spark, tables, "mor"))
     keys = _requests(spark, tables).select("norm").distinct()
-    wanted = keys.limit(max_inline + 1).collect()
-    snap = _snapshot_of(table)
-    if len(wanted) <= max_inline:
-        return snap.where(F.col("uuid").isin([r["norm"] for r in wanted]))
     return snap.join(keys, normalized_key(snap["uuid"]) == keys["norm"], "left_semi")
 
 

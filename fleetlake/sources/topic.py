@@ -53,23 +53,6 @@ def decode_message(df: DataFrame) -> DataFrame:
     )
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing JSON is the costly step; a file with few row groups would parse in
-    few tasks. A large input already scans in many partitions and is left as is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of landed topic records (Parquet) with the transport schema."""
-    return decode_message(spark.read.parquet(path))
-
-
 def _stream_glob(path: str) -> str:
     # The file stream source watches folders or glob patterns; a single landed
     # file is turned into a one-file pattern.

@@ -31,10 +31,7 @@ def topic_stream(spark: SparkSession, tables: str, max_files_per_trigger: int |
 
 
 def subscribed(spark: SparkSession, tables: str) -> list[str]:
-    names = route_names(read_table(spark, tables, "routes"))
-    if names is None:
-        raise ValueError("too many routes to subscribe to in one ingest")
-    return names
+    return route_names(read_table(spark, tables, "routes"))
 
 
 def stream_source(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,11 +45,18 @@ def _dedupe_to_folder(spark: SparkSession, source: DataFrame, run: str) -> None:
     stateful.to_folder(stateful.deduplicated(source), f"{run}/out", f"{run}/checkpoint")
 
 
+def land(spark: SparkSession, tables: str, folder: str, part: int, parts: int) -> None:
+    """Add one of ``parts`` slices of the topic table to ``folder``, as a broker dump would."""
+    slice_of = F.pmod(F.xxhash64(*RECORD_ID), F.lit(parts))
+    read_table(spark, tables, "messages").where(slice_of == part).write.mode("append").parquet(folder)
+
+
 def checkpoint_resume(spark: SparkSession, tables: str) -> DataFrame:
-    """Deduplicated records streamed to a folder, run, stopped and restarted on one checkpoint."""
+    """Deduplicated records streamed to a folder; after a stop, more records land and the run resumes."""
     run = run_folder(spark, "checkpoint-resume")
-    _dedupe_to_folder(spark, topic_stream(spark, tables, 1), run)
-    _dedupe_to_folder(spark, topic_stream(spark, tables, 1), run)
+    for part in range(2):
+        land(spark, tables, f"{run}/landed", part, 2)
+        _dedupe_to_folder(spark, read_topic_stream(spark, f"{run}/landed"), run)
     return spark.read.parquet(f"{run}/out").select(
         "topic", "partition", "offset", "key", "timestamp", "value"
     )
@@ -160,3 +164,21 @@ def ingest_from(spark: SparkSession, source_dir: str, tables: str, root: str,
     src = read_topic_stream(spark, source_dir, max_files_per_trigger)
     run_stream(spark, src, ingest, f"{root}/checkpoint").awaitTermination()
     return ingest
+
+
+def ingest_restart_resume(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-route ingest that stops, finds more landed files and resumes from its checkpoint."""
+    run = run_folder(spark, "restart")
+    for part in range(2):
+        land(spark, tables, f"{run}/landed", part, 2)
+        ingest = ingest_from(spark, f"{run}/landed", tables, f"{run}/ingest", max_files_per_trigger=1)
+    return stored_counts(ingest).select("route", "payload_rows", "messages")
+
+
+def microbatch_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-route ingest of a topic that landed in several files, two files a micro-batch."""
+    run = run_folder(spark, "microbatch")
+    for part in range(5):
+        land(spark, tables, f"{run}/landed", part, 5)
+    ingest = ingest_from(spark, f"{run}/landed", tables, f"{run}/ingest", max_files_per_trigger=2)
+    return stored_counts(ingest).select("route", "payload_rows", "messages")

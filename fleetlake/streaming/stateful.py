@@ -56,9 +56,9 @@ def batch_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def route_totals(records: DataFrame, routes: DataFrame) -> DataFrame:
     """Running distinct-message and payload-row counts per route, as a streaming aggregation."""
-    r = routed_messages(deduplicated(records), routes)
-    return r.groupBy("route").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum(F.size("payloads")).cast("bigint").alias("payload_rows")
+    r = routed_messages(records, routes).select(*RECORD_ID, "route", F.size("payloads").alias("n"))
+    return r.dropDuplicates(RECORD_ID).groupBy("route").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("n").cast("bigint").alias("payload_rows")
     )
 
 
@@ -99,7 +99,7 @@ def upsert_state(stream: DataFrame, table: KeyedTable, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         commits = table.commits()
         table.upsert(batch.withColumn("op", F.lit("upsert")),
-                     clock.next(commits[-1] if commits else None), batch_id)
+                     clock.next(commits[-1] if commits else None), f"{checkpoint}#{batch_id}")
 
     q = (stream.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
