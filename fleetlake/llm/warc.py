@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fleetlake.config import run_folder
 from fleetlake.llm.joins import small_side
@@ -30,7 +31,7 @@ CAPTURES_PER_FILE = 4000
 CRLF = "\r\n"
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _base32(digests: pa.Array) -> pa.Array:
     return pa.array([None if d is None else base64.b32encode(d).decode() for d in digests.to_pylist()], pa.string())
 
