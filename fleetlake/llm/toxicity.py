@@ -63,18 +63,17 @@ def presence(row: np.ndarray, word: np.ndarray, among: np.ndarray, n: int) -> np
     return out
 
 
-def fit_link(row: np.ndarray, word: np.ndarray, earlier: np.ndarray, label: np.ndarray) -> Link:
-    """Fit one link by Newton steps. ``row`` and ``word`` list each row's distinct words."""
+def fit_link(row: np.ndarray, code: np.ndarray, vocabulary: np.ndarray, earlier: np.ndarray, label: np.ndarray) -> Link:
+    """Fit one link by Newton steps. ``row`` and ``code`` list each row's distinct words, as places in ``vocabulary``."""
     n, positive = len(label), label.sum()
-    known, code = np.unique(word, return_inverse=True)
-    total = np.bincount(code, minlength=len(known))
-    hits = np.bincount(code, weights=label[row], minlength=len(known))
+    total = np.bincount(code, minlength=len(vocabulary))
+    hits = np.bincount(code, weights=label[row], minlength=len(vocabulary))
     share = positive / max(1, n)
     uneven = np.abs(hits - share * total) / np.sqrt(total * share * (1 - share) + 1e-9)
     uneven[total < MIN_ROWS] = 0
     chosen = np.sort(np.argsort(-uneven, kind="stable")[:MAX_WORDS])
-    words = known[chosen[uneven[chosen] > 3]]
-    x = np.hstack([presence(row, word, words, n), earlier, np.ones((n, 1))]).astype(np.float32)
+    chosen = chosen[uneven[chosen] > 3]
+    x = np.hstack([presence(row, code, chosen, n), earlier, np.ones((n, 1))]).astype(np.float32)
     penalty = np.full(x.shape[1], RIDGE)
     penalty[-1] = 1e-3
     w = np.zeros(x.shape[1])
@@ -82,8 +81,8 @@ def fit_link(row: np.ndarray, word: np.ndarray, earlier: np.ndarray, label: np.n
         p = 1 / (1 + np.exp(-x @ w))
         slope = x.T @ (p - label) + penalty * w
         w -= np.linalg.solve((x * (p * (1 - p))[:, None].astype(np.float32)).T @ x + np.diag(penalty), slope)
-    k = len(words)
-    return Link(words, w[:k], w[k:-1], float(w[-1]))
+    k = len(chosen)
+    return Link(vocabulary[chosen], w[:k], w[k:-1], float(w[-1]))
 
 
 @dataclass
@@ -125,20 +124,29 @@ def fit_chain(
     schema = ", ".join(["words array<long>", *(f"`{c}` double" for c in categories)])
     table = rows.mapInArrow(_distinct_words, schema).toArrow().combine_chunks()
     lists = table.column("words").combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int64()))
-    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()) if len(lists) else 0)
-    word = lists.flatten().to_numpy(zero_copy_only=False).astype(np.uint64)
-    fold = np.arange(len(lists)) % FOLDS
-    links, earlier = {}, np.zeros((len(lists), 0))
+    row = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()) if len(lists) else 0)
+    word = lists.flatten().to_numpy().view(np.uint64)
+    # Rare words can be no feature; without them the rest is small.
+    vocabulary, total = np.unique(word, return_counts=True)
+    vocabulary = vocabulary[total >= MIN_ROWS]
+    code = np.searchsorted(vocabulary, word).astype(np.int32)
+    kept = np.append(vocabulary, 0)[code] == word if len(vocabulary) else np.zeros(len(word), bool)
+    row, code = row[kept], code[kept]
+    del lists, word, kept
+    fold = np.arange(table.num_rows) % FOLDS
+    labels_of = {c: table.column(c).to_numpy() for c in categories}
+    del table
+    links, earlier = {}, np.zeros((len(fold), 0))
     for category in categories:
-        label = table.column(category).to_numpy()
-        links[category] = fit_link(row, word, earlier, label)
-        unseen = np.zeros(len(lists))
+        label = labels_of[category]
+        links[category] = fit_link(row, code, vocabulary, earlier, label)
+        unseen = np.zeros(len(fold))
         for k in range(FOLDS):
             other, own = fold != k, fold == k
             place = np.cumsum(other) - 1
-            link = fit_link(place[row[other[row]]], word[other[row]], earlier[other], label[other])
+            link = fit_link(place[row[other[row]]], code[other[row]], vocabulary, earlier[other], label[other])
             place = np.cumsum(own) - 1
-            unseen[own] = link.predict(place[row[own[row]]], word[own[row]], earlier[own])
+            unseen[own] = link.predict(place[row[own[row]]], vocabulary[code[own[row]]], earlier[own])
         earlier = np.hstack([earlier, _log_odds(unseen)[:, None]])
     return Chain(links)
 
