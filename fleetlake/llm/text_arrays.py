@@ -12,8 +12,8 @@ _BASE = 0x9E3779B97F4A7C15
 
 def limit_batches(spark: SparkSession) -> None:
     """Keep Arrow batches small, so that a run of very long texts fits a worker's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
