@@ -50,7 +50,8 @@ def _encode_words(words: list[str], tokenizer: Tokenizer, divider: tuple[str, in
     for i in odd:
         words[i] = ""
     calls = [f" {mark} ".join([*words[i : i + _WORDS_PER_CALL], ""]) for i in range(0, len(words), _WORDS_PER_CALL)]
-    found = [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(calls, add_special_tokens=False)]
+    # One call at a time: an encoding is many times larger than its ids.
+    found = [np.array(tokenizer.encode_batch_fast([c], add_special_tokens=False)[0].ids, np.uint32) for c in calls]
     ids = np.concatenate(found) if found else np.zeros(0, np.uint32)
     ends = np.flatnonzero(ids == mark_id)
     sizes = np.diff(np.append(-1, ends)) - 1
