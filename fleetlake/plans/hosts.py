@@ -139,17 +139,57 @@ def package_popularity(messages: DataFrame, routes: DataFrame, k: int = 20) -> D
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "name", "hosts")
 
 
+def with_neighbours(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct runs of each key with the event times of the previous and next run.
+
+    Neighbours are found within days, then between the ends of days, so that no
+    task orders the whole history of a host name that many machines share.
+    """
+    runs = runs.withColumn("_day", F.floor(F.col("event_time") / 86_400))
+    within = Window.partitionBy(*keys, "_day").orderBy("event_time")
+    between = Window.partitionBy(*keys).orderBy("_day")
+    days = (
+        runs.groupBy(*keys, "_day")
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        .select(*keys, "_day", F.lag("last").over(between).alias("before"), F.lead("first").over(between).alias("after"))
+    )
+    return runs.join(days, [*keys, "_day"]).select(
+        *keys,
+        "event_time",
+        F.coalesce(F.lag("event_time").over(within), "before").alias("prev_time"),
+        F.coalesce(F.lead("event_time").over(within), "after").alias("next_time"),
+    )
+
+
+def install_periods(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """The unbroken series of a host's runs that list a package version.
+
+    ``gone_by`` is the first run without it, null while it is still installed.
+    """
+    rep = _reports(messages, routes, "deb_packages")
+    runs = with_neighbours(rep.select("host", "event_time").distinct(), ["host"])
+    package = ["host", "name", "arch", "version"]
+    w = Window.partitionBy(*package).orderBy("event_time")
+    continued = F.coalesce(F.lag("event_time").over(w) == F.col("prev_time"), F.lit(False))
+    return (
+        _package_rows(rep).distinct().join(runs, ["host", "event_time"])
+        .withColumn("starts", (~continued).cast("int"))
+        .withColumn("series", F.sum("starts").over(w))
+        .groupBy(*package, "series")
+        .agg(
+            F.min("event_time").alias("installed_from"),
+            F.max("event_time").alias("last_seen"),
+            F.max_by("next_time", "event_time").alias("gone_by"),
+            F.count(F.lit(1)).alias("runs"),
+        )
+        .drop("series")
+    )
+
+
 def package_changes(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Packages added, removed or changed in version between a host's consecutive runs."""
     rep = _reports(messages, routes, "deb_packages")
-    runs = rep.select("host", "event_time").distinct()
-    w = Window.partitionBy("host").orderBy("event_time")
-    runs = runs.select(
-        "host",
-        "event_time",
-        F.lag("event_time").over(w).alias("prev_time"),
-        F.lead("event_time").over(w).alias("next_time"),
-    )
+    runs = with_neighbours(rep.select("host", "event_time").distinct(), ["host"])
     pkgs = (
         _package_rows(rep)
         .groupBy("host", "event_time", "name", "arch")
@@ -230,6 +270,28 @@ def silent_hosts(messages: DataFrame, routes: DataFrame, window_s: int = 86_400)
     )
 
 
+def completeness(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per route and host: runs delivered against those its schedule asks for, and the longest silence.
+
+    Several machines may share a host name, so completeness can exceed 1. It is
+    null for a route without a positive interval.
+    """
+    rep = reporting(routed_messages(messages, routes))
+    runs = with_neighbours(rep.select("route", "host", "event_time").distinct(), ["route", "host"])
+    per_host = runs.groupBy("route", "host").agg(
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        F.count(F.lit(1)).alias("runs"),
+        F.max(F.col("event_time") - F.col("prev_time")).alias("longest_gap_s"),
+    )
+    intervals = routes.select("route", F.when(F.col("interval_s") > 0, F.col("interval_s")).alias("interval_s")).distinct()
+    expected = F.expr("(last_event_time - first_event_time) div interval_s + 1")
+    return per_host.join(intervals, "route").withColumn("expected_runs", expected).select(
+        "route", "host", "first_event_time", "last_event_time", "runs", "expected_runs",
+        (F.col("runs") / F.col("expected_runs")).alias("completeness"), "longest_gap_s",
+    )
+
+
 def clock_skew(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Per host, the largest gap between its reported clock and the envelope event time."""
     rows = payload_table(_reports(messages, routes, "time"), "host", "event_time").select(
@@ -290,3 +352,11 @@ def stale_hosts(spark: SparkSession, tables: str) -> DataFrame:
 
 def host_clock_skew(spark: SparkSession, tables: str) -> DataFrame:
     return clock_skew(*_load(spark, tables))
+
+
+def package_install_periods(spark: SparkSession, tables: str) -> DataFrame:
+    return install_periods(*_load(spark, tables))
+
+
+def report_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    return completeness(*_load(spark, tables))

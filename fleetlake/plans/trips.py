@@ -11,6 +11,8 @@ shared folder and return what they read back from it.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -404,6 +406,32 @@ def erase_requested_keys(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def moved_records(live: DataFrame) -> DataFrame:
+    """Live rows whose key has a newer live row in another partition, with that one's partition."""
+    newest = Window.partitionBy("uuid").orderBy(F.desc("_commit_time"), F.desc("ts"), F.desc("change_id"))
+    return (
+        live.withColumn("kept_partitionpath", F.first("partitionpath").over(newest))
+        .withColumn("place", F.row_number().over(newest))
+        .where(F.col("place") > 1)
+        .drop("place")
+    )
+
+
+def repair_moved_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Delete, in a commit of its own, all but the newest live record of each key; return the deleted ones."""
+    table = build_table(spark, tables, "mor")
+    path = run_folder(spark, "moved-trips")
+    moved_records(table.snapshot()).write.parquet(path)
+    stale = spark.read.parquet(path)
+    following = datetime.strptime(table.commits()[-1], "%Y%m%d%H%M%S") + timedelta(seconds=1)
+    deletes = stale.select(F.lit("delete").alias("op"), "change_id", *TRIPS.columns)
+    table.upsert(deletes, following.strftime("%Y%m%d%H%M%S"))
+    left = moved_records(table.snapshot()).count()
+    if left:
+        raise RuntimeError(f"{left} records are still live in several partitions")
+    return stale.select("uuid", "partitionpath", "_commit_time", "kept_partitionpath")
+
+
 def key_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """Current records of the stored table whose key was requested, case and padding ignored."""
     snap = _snapshot_of(build_table(spark, tables, "mor"))

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from fleetlake.plans import hosts, messages, topic_stats
-from tests.model import Messages, RESERVED, event_time, kind, merged, norm, payloads, text
+from tests.model import Messages, RESERVED, event_time, kind, load, merged, norm, payloads, text
 
 FOLDERS = ["sf0.01", "odd"]
 EPOCH = datetime.datetime(1970, 1, 1)
@@ -150,6 +150,38 @@ def test_packages_latest_and_changes(spark, case):
     assert rows(hosts.package_changes_job(spark, folder)) == norm(changes)
 
 
+def test_install_periods(spark, case):
+    folder, m = case
+    runs, times = m.runs("deb_packages"), defaultdict(list)
+    for h, t in sorted(runs):
+        times[h].append(t)
+    want = []
+    for h, ts in times.items():
+        held = [{tuple(text(p.get(f)) for f in ("name", "arch", "version")) for p in runs[(h, t)]} for t in ts]
+        for i, packages in enumerate(held):
+            for package in packages - (held[i - 1] if i else set()):
+                j = i
+                while j < len(ts) and package in held[j]:
+                    j += 1
+                want.append((h, *package, ts[i], ts[j - 1], ts[j] if j < len(ts) else None, j - i))
+    assert rows(hosts.package_install_periods(spark, folder)) == norm(want)
+
+
+def test_report_completeness(spark, case):
+    folder, m = case
+    intervals = {r["route"]: r["interval_s"] for r in load(folder, "routes")}
+    times = defaultdict(set)
+    for _, o, h, t in m.reporting():
+        times[(o["name"], h)].add(t)
+    want = []
+    for (route, h), found in times.items():
+        ts, step = sorted(found), intervals[route]
+        expected = (ts[-1] - ts[0]) // step + 1 if step > 0 else None
+        gap = max((b - a for a, b in zip(ts, ts[1:])), default=None)
+        want.append((route, h, ts[0], ts[-1], len(ts), expected, expected and len(ts) / expected, gap))
+    assert rows(hosts.report_completeness(spark, folder)) == norm(want)
+
+
 def test_last_seen_and_stale(spark, case):
     folder, m = case
     per = {}

@@ -143,3 +143,15 @@ def test_key_requests(spark, case):
     hist = [(r["change_id"], r["commit_time"], r["op"], r["uuid"], r["partitionpath"])
             for r in t.valid if r["uuid"] not in erased]
     assert rows(trips.erase_requested_keys(spark, folder)) == norm(hist)
+
+
+def test_repair_moved_records(spark, case):
+    folder, t = case
+    by_key = defaultdict(list)
+    for r in t.snapshot().values():
+        by_key[r["uuid"]].append(r)
+    want = []
+    for found in by_key.values():
+        found.sort(key=lambda r: (r["commit_time"], r["ts"], r["change_id"]))
+        want += [(r["uuid"], r["partitionpath"], r["commit_time"], found[-1]["partitionpath"]) for r in found[:-1]]
+    assert rows(trips.repair_moved_records(spark, folder)) == norm(want)
