@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetlake.llm.text_arrays import limit_batches
 from fleetlake.llm.tokens import one_thread, token_ids
@@ -114,35 +115,42 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held.append(batch)
         size += batch.nbytes
         if size >= GROUP_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks()
+            group = pa.Table.from_batches(held).combine_chunks()
             held, size = [], 0
+            yield group
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _pack_group(group: pa.Table, packer: Packer, tokenizer: Tokenizer, divider: tuple[str, int], end_id: int) -> Iterator[pa.RecordBatch]:
+    column = lambda name: group.column(name).combine_chunks()
+    ids = [np.append(x, np.uint32(end_id)) for x in token_ids(column("text"), tokenizer, divider)]
+    sizes, silent = np.array([len(x) for x in ids]), np.zeros(len(ids), np.int64)
+    if "prompt" in group.column_names:
+        prompts = token_ids(column("prompt"), tokenizer, divider)
+        ids = [np.append(p, x) for p, x in zip(prompts, ids, strict=True)]
+        silent = np.array([len(p) for p in prompts])
+        sizes = sizes + silent
+    packer.pieces = []
+    packer.pack(sizes, silent)
+    for a in range(0, len(packer.pieces), 2000):
+        example, start, length, sequence, offset = map(np.array, zip(*packer.pieces[a : a + 2000], strict=True))
+        tokens = [ids[i][s : s + n].astype("<u4").tobytes() for i, s, n in zip(example, start, length, strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [column("id").take(pa.array(example)), *map(pa.array, (start, length, sizes[example], sequence, offset)), pa.array(tokens, pa.binary())],
+            ["id", "start", "length", "example_tokens", "sequence_id", "offset", "tokens"],
+        )
+
+
 def _pack(batches: Iterator[pa.RecordBatch], content: str, divider: tuple[str, int], end_id: int, limits: Limits) -> Iterator[pa.RecordBatch]:
     tokenizer = one_thread(content)
     packer = Packer(limits, TaskContext.get().partitionId() << 40)
     for group in _groups(batches):
-        if not group.num_rows:
-            continue
-        column = lambda name: group.column(name).combine_chunks()
-        ids = [np.append(x, np.uint32(end_id)) for x in token_ids(column("text"), tokenizer, divider)]
-        sizes, silent = np.array([len(x) for x in ids]), np.zeros(len(ids), np.int64)
-        if "prompt" in group.column_names:
-            prompts = token_ids(column("prompt"), tokenizer, divider)
-            ids = [np.append(p, x) for p, x in zip(prompts, ids, strict=True)]
-            silent = np.array([len(p) for p in prompts])
-            sizes = sizes + silent
-        packer.pieces = []
-        packer.pack(sizes, silent)
-        for a in range(0, len(packer.pieces), 2000):
-            example, start, length, sequence, offset = map(np.array, zip(*packer.pieces[a : a + 2000], strict=True))
-            tokens = [ids[i][s : s + n].astype("<u4").tobytes() for i, s, n in zip(example, start, length, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [column("id").take(pa.array(example)), *map(pa.array, (start, length, sizes[example], sequence, offset)), pa.array(tokens, pa.binary())],
-                ["id", "start", "length", "example_tokens", "sequence_id", "offset", "tokens"],
-            )
+        # Workers are reused: give back what earlier groups and jobs left in Arrow's pool.
+        pa.default_memory_pool().release_unused()
+        if group.num_rows:
+            yield from _pack_group(group, packer, tokenizer, divider, end_id)
+        del group
 
 
 def pack_examples(
