@@ -28,13 +28,18 @@ BEGINNING = "00000000000000"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Key, partitioning and ordering of a keyed table."""
+    """Key, partitioning and ordering of a keyed table.
+
+    With ``late_loses`` the ordering value decides before the commit, so that a
+    late, older row never replaces a newer one. Such tables take no deletes.
+    """
 
     key: tuple[str, ...] = ("uuid",)
     partition_by: tuple[str, ...] = ("partitionpath",)
     order_by: str = "ts"
     tie_breaker: str = "change_id"
     columns: tuple[str, ...] = field(default_factory=tuple)
+    late_loses: bool = False
 
     @property
     def record(self) -> list[str]:

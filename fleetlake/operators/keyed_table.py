@@ -101,6 +101,8 @@ def stamp(changes: DataFrame, spec: TableSpec) -> DataFrame:
 def _merge(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Newest stored row per record (``_commit_time``, then ordering value, then tie-breaker)."""
     order = [F.col("_commit_time").desc(), F.col(spec.order_by).desc_nulls_last()]
+    if spec.late_loses:
+        order.reverse()
     if spec.tie_breaker in rows.columns:
         order.append(F.col(spec.tie_breaker).desc_nulls_last())
     w = Window.partitionBy(*spec.record).orderBy(*order)
@@ -355,8 +357,8 @@ class KeyedTable:
                                rows=n, partitions=parts)
             return True
         parts = self._touched(rows)
-        current = self.rows(partitions=parts).select(rows.columns)
-        merged = _merge(current.unionByName(rows), self.spec)
+        current = self.rows(partitions=parts)
+        merged = _merge(current.unionByName(rows, allowMissingColumns=True), self.spec)
         n = self._write(merged, self._folder("full", instant))
         self._append_entry("commit", instant, batch_id=None if batch_id is None else str(batch_id),
                            rows=n, partitions=parts)
@@ -411,11 +413,25 @@ class KeyedTable:
         t = instant or self.commits()[-1]
         if t in self._bases(t):
             return t
-        base = self.rows(t).drop("_gen", "_kind", "_version")
-        self._write(base, self._folder("base", t))
+        self._write(self._gathered(self.rows(t)), self._folder("base", t))
         self._append_entry("compaction", t)
         return t
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows of one partition in few tasks, so that it gets few files; a large one is split."""
+        return rows.hint("rebalance", *map(F.col, self.spec.partition_by))
+
+    def pending(self, instant: str) -> tuple[int, int]:
+        """What compaction at ``instant`` folds: stored changes since the last base, and deleted records."""
+        bases = self._bases(instant)
+        after = F.col("_version") > bases[-1] if bases else F.lit(True)
+        changes = self._scan().where((F.col("_kind") == "delta") & after & (F.col("_version") <= instant))
+        return changes.count(), self.rows(instant, keep_deleted=True).where("_deleted").count()
+
+    def base_files(self, instant: str) -> int:
+        """Number of data files in the base that compaction wrote at ``instant``."""
+        return len(self.spark.read.schema(self._stored_schema()).parquet(self._folder("base", instant)).inputFiles())
+
     def retain(self, n: int) -> str | None:
         """Keep what the newest ``n`` commits need; reads before the horizon then fail.
 
@@ -427,8 +443,7 @@ class KeyedTable:
             return None
         h = commits[-n]
         if self.mode == "mor" and h not in self._bases(h):
-            base = self.rows(h).drop("_gen", "_kind", "_version")
-            self._write(base, self._folder("base", h))
+            self._write(self._gathered(self.rows(h)), self._folder("base", h))
         self._append_entry("clean", h)
         return h
 

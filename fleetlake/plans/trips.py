@@ -346,6 +346,19 @@ def compact(spark: SparkSession, tables: str) -> DataFrame:
             .select(*SNAPSHOT_COLUMNS))
 
 
+def table_compaction_stats(spark: SparkSession, tables: str, every: int = 4) -> DataFrame:
+    """What each compaction folds, drops and writes when one follows every few commits."""
+    table = build_table(spark, tables, "mor")
+    stats = []
+    for instant in table.commits()[every - 1 :: every]:
+        folded, dropped = table.pending(instant)
+        table.compact(instant)
+        stats.append((instant, folded, dropped, table.base_files(instant)))
+    return spark.createDataFrame(
+        stats, "compacted_at string, rows_folded bigint, tombstones_dropped bigint, files_written bigint"
+    )
+
+
 def _kept_changes(table: KeyedTable) -> DataFrame:
     """Stored change rows that a read at or after the horizon can still reach."""
     h = table.horizon()

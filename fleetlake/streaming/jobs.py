@@ -20,9 +20,23 @@ from fleetlake.streaming.ingest import (
     RouteIngest,
     backfill,
     read_long_form,
+    read_typed,
     run_stream,
     stored_counts,
 )
+from fleetlake.streaming.keyed_ingest import KeyedRouteIngest, RouteSettings, current_rows
+from fleetlake.streaming.route_sql import FLEET_CAPACITY_SQL, register_routes
+
+HARDWARE_ROUTE = "pack_system-snapshot_some_query1"
+SYSTEM_ROUTE = "pack_system-snapshot_some_query3"
+
+#: Machines by hardware uuid, clocks and systems by host, packages by host, name and architecture.
+FLEET_SETTINGS = {
+    HARDWARE_ROUTE: RouteSettings(fields=("uuid",), mode="cow"),
+    "pack_system-snapshot_some_query2": RouteSettings(by_host=True),
+    SYSTEM_ROUTE: RouteSettings(by_host=True, mode="cow"),
+    "pack_system-snapshot_some_query4": RouteSettings(by_host=True, fields=("name", "arch")),
+}
 
 
 def topic_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -182,3 +196,33 @@ def microbatch_ingest(spark: SparkSession, tables: str) -> DataFrame:
         land(spark, tables, f"{run}/landed", part, 5)
     ingest = ingest_from(spark, f"{run}/landed", tables, f"{run}/ingest", max_files_per_trigger=2)
     return stored_counts(ingest).select("route", "payload_rows", "messages")
+
+
+def keyed_route_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """The topic streamed, with a stop between, into tables of one current row per business key."""
+    run = run_folder(spark, "keyed-ingest")
+    known = {r: s for r, s in FLEET_SETTINGS.items() if r in subscribed(spark, tables)}
+    for part in range(2):
+        land(spark, tables, f"{run}/landed", part, 2)
+        ingest = KeyedRouteIngest(spark, f"{run}/tables", known)
+        run_stream(spark, read_topic_stream(spark, f"{run}/landed"), ingest, f"{run}/checkpoint").awaitTermination()
+    return current_rows(ingest)
+
+
+def route_field_typed_view(spark: SparkSession, tables: str) -> DataFrame:
+    """Route tables stored batch by batch, each field read back as text and with its discovered type."""
+    messages = read_table(spark, tables, "typed_messages")
+    ingest = RouteIngest(spark, f"{run_folder(spark, 'typed-ingest')}/tables", subscribed(spark, tables), keep_kinds=True)
+    for (batch,) in messages.select("batch").distinct().orderBy("batch").collect():
+        ingest.write_batch(messages.where(F.col("batch") == batch), batch)
+    return read_typed(ingest)
+
+
+def fleet_capacity_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """Cores and memory per operating system, by SQL over the registered route tables."""
+    run = run_folder(spark, "fleet-capacity")
+    ingest = RouteIngest(spark, f"{run}/tables", subscribed(spark, tables))
+    backfill(spark, read_table(spark, tables, "messages"), ingest)
+    fields = {HARDWARE_ROUTE: ["cpu_logical_cores", "physical_memory"], SYSTEM_ROUTE: ["name", "version"]}
+    names = register_routes(ingest, f"{run}/external", fields)
+    return spark.sql(FLEET_CAPACITY_SQL.format(hardware=names[HARDWARE_ROUTE], system=names[SYSTEM_ROUTE]))
