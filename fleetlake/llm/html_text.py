@@ -3,7 +3,7 @@
 Each page is parsed once to hash its element subtrees outside the article.
 Spark counts on how many pages of a host each subtree occurs. Subtrees that
 recur on many pages of their host are its template and are deleted when the
-pages are parsed for their text. Elements that are never main text (menus,
+pages are parsed for their text; an article inside them stays. Elements that are never main text (menus,
 forms, scripts and the like) go by name or class on every host.
 """
 
@@ -141,7 +141,7 @@ class Page:
         if not top.inside:
             self.subtrees.add(top.digest)
             if top.digest in self.template:
-                del self.blocks[top.first_block :]
+                self.blocks[top.first_block :] = [block for block in self.blocks[top.first_block :] if block[0]]
             above = self.stack[-1]
             above.digest = xxhash.xxh3_64_intdigest(top.digest.to_bytes(8, "little"), above.digest)
         return top.name

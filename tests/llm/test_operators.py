@@ -164,6 +164,13 @@ def test_main_text(spark):
     assert Page("<p>out</p><article><h1>T</h1><p>a<br>b<div class=comments>c</div></article>").main_text() == "T\n\na b"
 
 
+def test_articles_stay_inside_recurring_surroundings(spark):
+    page = "<html><body><div>site menu</div><article><p>Own {0}</p></article><div>site notes</div></body></html>"
+    rows = [(i, "http://a.org/", page.format(i)) for i in range(12)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.main_text for r in found.collect()} == {i: f"Own {i}" for i in range(12)}
+
+
 def test_languages_and_toxicity_learn_from_labels(spark):
     say = {"xx": ["karo", "mitu", "selpa", "doru"], "yy": ["bentig", "schrof", "wulde", "gnast"]}
     rnd = random.Random(2)
