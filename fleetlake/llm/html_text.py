@@ -1,7 +1,8 @@
 """Main text of web pages, with site templates removed.
 
 Each page is parsed once to hash its element subtrees outside the article.
-Spark counts on how many pages of a host each subtree occurs. Subtrees that
+Spark counts on how many pages of a host each subtree occurs, where pages with
+the same text count once: copies of a page are no template. Subtrees that
 recur on many pages of their host are its template and are deleted when the
 pages are parsed for their text; an article inside them stays. Elements that are never main text (menus,
 forms, scripts and the like) go by name or class on every host.
@@ -157,14 +158,18 @@ def _signed(digest: int) -> int:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's distinct subtrees, and a null one that counts the page."""
+    """Each page's distinct subtrees, and a null one that counts the page; ``text`` is a hash of its text."""
     for batch in batches:
-        host, digest = [], []
+        host, text, digest = [], [], []
         for own, source in zip(batch.column("host").to_pylist(), batch.column("source"), strict=True):
-            found = [None, *map(_signed, Page(source.as_py() or "").subtrees)]
+            page = Page(source.as_py() or "")
+            found = [None, *map(_signed, page.subtrees)]
             digest += found
             host += [own] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(digest, pa.int64())], ["host", "subtree"])
+            text += [_signed(xxhash.xxh3_64_intdigest("\n".join(block for _, block in page.blocks)))] * len(found)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(host, pa.string()), pa.array(text, pa.int64()), pa.array(digest, pa.int64())], ["host", "text", "subtree"]
+        )
 
 
 def _extract(source: pa.Array, template: pa.Array) -> pa.Array:
@@ -180,7 +185,8 @@ def _extract(source: pa.Array, template: pa.Array) -> pa.Array:
 
 def site_templates(pages: DataFrame) -> DataFrame:
     """Per host the hashes of its template subtrees; ``pages`` has ``host`` and ``source``."""
-    counts = pages.mapInArrow(_subtrees, "host string, subtree long").groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    subtrees = pages.mapInArrow(_subtrees, "host string, text long, subtree long").distinct()
+    counts = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n"))
     folder = run_folder(pages.sparkSession, "site-templates")
     counts.where(f"subtree is null or n >= {TEMPLATE_PAGES}").write.parquet(f"{folder}/counts")
     counts = pages.sparkSession.read.parquet(f"{folder}/counts")

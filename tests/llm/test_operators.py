@@ -171,6 +171,13 @@ def test_articles_stay_inside_recurring_surroundings(spark):
     assert {r.page_id: r.main_text for r in found.collect()} == {i: f"Own {i}" for i in range(12)}
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<html><body><div>site news</div><div><p>Own {0}</p></div></body></html>"
+    rows = [(i, f"http://a.org/{i}", page.format(max(i, 8))) for i in range(20)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.main_text for r in found.collect()} == {i: f"Own {max(i, 8)}" for i in range(20)}
+
+
 def test_languages_and_toxicity_learn_from_labels(spark):
     say = {"xx": ["karo", "mitu", "selpa", "doru"], "yy": ["bentig", "schrof", "wulde", "gnast"]}
     rnd = random.Random(2)
