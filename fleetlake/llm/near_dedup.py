@@ -7,6 +7,10 @@ prefixes become candidates: all members of a small region are compared, and a
 crowded region is split at deeper prefixes until its parts are small. Every
 candidate link between different groups is confirmed on the full sets.
 
+Splitting loses links, so the members of crowded regions are also joined
+exactly: two sets that are similar enough share one of their rarest shingles,
+and the place of that shingle in each set bounds how large the other can be.
+
 A link at the threshold of 0.75 shares the shortest prefix in a given order
 with probability 0.32; that no order shows it has probability 0.0001.
 """
@@ -35,6 +39,8 @@ MIN_PERCENT = 75
 ORDERS, MIN_DEPTH, MAX_DEPTH = 24, 4, 10
 #: Members of a region that are all compared; larger regions are split at deeper prefixes.
 REGION = 8
+#: Shingles are counted in 2**COUNTER_BITS counters to tell the rare ones.
+COUNTER_BITS = 18
 _HASHES = ORDERS * MIN_DEPTH
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTORS = mix(np.arange(101, 101 + _HASHES, dtype=np.uint64)) | np.uint64(1)
@@ -105,7 +111,11 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs within one sorted range: members of small regions, else closest neighbours."""
+    """Candidate pairs within one sorted range: members of small regions, else closest neighbours.
+
+    A member of a crowded region is also paired with itself, and so is one of a
+    region at an end of the range, which may go on in the next range.
+    """
     batches = [b for b in batches if b.num_rows]
     if not batches:
         return
@@ -118,6 +128,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for d in range(MAX_DEPTH, MIN_DEPTH - 1, -1):
         region = np.concatenate([[0], np.cumsum(shared < d)])
         depth[np.bincount(region)[region] <= REGION] = d
+    region = np.concatenate([[0], np.cumsum(shared < MIN_DEPTH)])
+    crowded = ids.filter(pa.array((np.bincount(region)[region] > REGION) | (region == 0) | (region == region[-1]))).unique()
+    yield pa.RecordBatch.from_arrays([crowded, crowded], ["a", "b"])
     run = shared
     for step in range(1, REGION):
         run = run if step == 1 else np.minimum(run[:-1], shared[step - 1 :])
@@ -134,6 +147,44 @@ def _store_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), sets], ["id", "shingles"])
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << COUNTER_BITS, np.int64)
+    for batch in batches:
+        shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+        total += np.bincount((shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["slot", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Each set's rarest shingles, with the set's size and the largest partner that may first meet it there.
+
+    With ``left`` shingles from a place on, a partner of size y is similar
+    enough only if ``left * (100 + min_percent) >= min_percent * (size + y)``.
+    """
+    for batch in batches:
+        rarest, sizes, largest = [np.zeros(0, np.uint64)], [], [np.zeros(0, np.int64)]
+        for own in batch.column("shingles"):
+            own = np.frombuffer(own.as_buffer(), np.uint64)
+            most = np.arange(len(own), 0, -1) * (100 + min_percent) // min_percent - len(own)
+            most = most[100 * most >= min_percent * len(own)]
+            order = np.lexsort((own, counts[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))
+            rarest.append(own[order[: len(most)]])
+            sizes.append(len(own))
+            largest.append(most)
+        row = np.repeat(np.arange(len(sizes)), [len(m) for m in largest[1:]])
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate(rarest).astype(np.int64)),
+                batch.column("id").take(pa.array(row)),
+                batch.column("component").take(pa.array(row)),
+                pa.array(np.array(sizes, np.int64)[row]),
+                pa.array(np.concatenate(largest)),
+            ],
+            ["shingle", "id", "component", "size", "most"],
+        )
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
@@ -169,10 +220,11 @@ def find_near_duplicates(
     classes = store(known.groupBy("digest").agg(F.min("id").alias("first_id")), "classes")
     firsts = known.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").select("id", "signature")
     order = firsts.mapInArrow(_orders, f"key binary, id {kind}").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    found = order.mapInArrow(_neighbours, f"a {kind}, b {kind}").where("a <> b")
+    found = order.mapInArrow(_neighbours, f"a {kind}, b {kind}")
     pairs = store(
         found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("orders")), "pairs"
     )
+    crowd = pairs.where("a = b").select(F.col("a").alias("id"))
     members = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "members")
     sets = store(
         texts.join(small_side(members), "id", "left_semi").mapInArrow(_store_sets, f"id {kind}, shingles binary"), "sets"
@@ -183,6 +235,7 @@ def find_near_duplicates(
             candidates = candidates.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
         return candidates.mapInArrow(partial(_confirm, min_percent=min_percent), f"a {kind}, b {kind}")
 
+    pairs = pairs.where("a <> b")
     # The closest partner of each document first: it settles most groups, and
     # only candidates between different groups are left to confirm.
     closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("orders", "a")).alias("a")).select("a", "b")
@@ -195,6 +248,30 @@ def find_near_duplicates(
     )
     links = links.union(store(confirmed(rest), "rest"))
     groups = connected_components(links, f"{folder}/all-groups")
+
+    # Members of crowded regions meet at their rarest shingles. Where all that
+    # share a shingle are in one group already, there is nothing left to link.
+    own = sets.join(small_side(crowd), "id", "left_semi").join(groups, F.col("id") == F.col("node"), "left")
+    own = own.select("id", F.coalesce("component", "id").alias("component"), "shingles")
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    for slot, n in own.select("shingles").mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+        counts[slot] = n
+    rare = store(
+        own.mapInArrow(
+            partial(_rarest, counts=counts, min_percent=min_percent),
+            f"shingle long, id {kind}, component {kind}, size long, most long",
+        ),
+        "rare",
+    )
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("most") >= F.col("size")).alias("open"))
+    rare = store(rare.join(mixed.where("low < high and open").select("shingle"), "shingle"), "mixed")
+    x, y = rare.where("most >= size").alias("x"), rare.alias("y")
+    meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+    fits = F.col("y.size").between(F.col("x.size"), F.col("x.most")) & (F.col("x.size") <= F.col("y.most"))
+    missed = x.join(y, meet & fits).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    missed = store(confirmed(store(missed.join(pairs, ["a", "b"], "left_anti"), "crowd-pairs")), "crowd")
+    if not missed.isEmpty():
+        groups = connected_components(links.union(missed), f"{folder}/whole-groups")
     roots = (
         classes.join(groups, classes["first_id"] == groups["node"], "left")
         .select("digest", F.coalesce("component", "first_id").alias("component_id"))

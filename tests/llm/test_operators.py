@@ -77,6 +77,21 @@ def test_near_duplicates(documents):
     assert {r.doc_id for r in drop_near_duplicates(documents).collect()} == {1, 4, 5, 6, 7, 8, 10, 12, None}
 
 
+def test_links_within_a_crowd_of_similar_texts(spark):
+    """2,000 texts share 70% of their shingles with each other; each of the last 200 is just similar enough to one more."""
+    form, rows = prose(7, 704), []
+    for i in range(2000):
+        own = [f"v{i}x{k}" for k in range(150)]
+        rows.append((i, " ".join([form, *own])))
+        if i >= 1800:
+            rows.append((i + 1000, " ".join([form, *own[:30], *(f"u{i}x{k}" for k in range(120))])))
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, t in rows if i in (0, 1, 1800, 2800, 2801) for w in [t.split()]}
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert 0.69 < alike(0, 1) < 0.71 and 0.75 <= alike(1800, 2800) < 0.76 and alike(1800, 2801) < 0.75
+    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert {r.id: r.component_id for r in found.collect()} == {i: i - 1000 if i >= 2800 else i for i, _ in rows}
+
+
 def test_benchmark_passages(spark):
     item = " ".join(WORDS[:20])
     docs = [(1, f"a b {item.upper()}! c"), (2, " ".join(WORDS[:12])), (3, "x, short; one y"), (4, None), (5, ""), (6, prose(4, 5000) + " " + " ".join(WORDS[5:18]))]
