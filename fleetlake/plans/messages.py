@@ -228,9 +228,9 @@ def payload_schema(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def typed_system_info(messages: DataFrame, routes: DataFrame) -> DataFrame:
-    """system_info payload rows parsed with the schema discovered for their route.
+    """system_info payload rows with six named fields as text.
 
-    Discovered fields are read as text, numbers as written; absent fields are null.
+    Numbers stay as written; absent fields are null.
     """
     from fleetlake.operators.routes import routes_reading
 
