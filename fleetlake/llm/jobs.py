@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import read_table
@@ -16,6 +16,8 @@ from fleetlake.llm.decontamination import contaminated, find_benchmark_passages
 from fleetlake.llm.exact_dedup import find_exact_duplicates
 from fleetlake.llm.html_text import extract_main_text
 from fleetlake.llm.language_id import fit_languages, predicted_language
+from fleetlake.llm.lexical_search import search
+from fleetlake.llm.mixing import mix_sources
 from fleetlake.llm.near_dedup import find_near_duplicates
 from fleetlake.llm.packing import pack_examples
 from fleetlake.llm.pii import BASE_KINDS, personal_data
@@ -129,3 +131,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     found = extract_main_text(read_table(spark, folder, "pages"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item, by the words they have in common."""
+    found = search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document goes into a mix of all sources, which weigh 1, 2 and 3 in turn."""
+    documents = read_table(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = documents.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("weight"))
+    taken = F.aggregate("places", F.lit(0).cast("long"), lambda words, place: words + place["words"])
+    return mix_sources(documents, weights).select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))
