@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from fleetlake.functions.json import (
     PAYLOAD_MAP,
     event_seconds,
-    is_json_object,
     payload_rows,
     with_envelope,
 )
@@ -49,9 +48,7 @@ def routed_messages(messages: DataFrame, routes: DataFrame, value_type=PAYLOAD_M
     Repeated records are not removed here; callers deduplicate where counts need it.
     """
     env = F.col("env")
-    df = with_envelope(messages.select(*RECORD_ID, "key", "timestamp", "value")).where(
-        is_json_object(env)
-    )
+    df = with_envelope(messages.select(*RECORD_ID, "key", "timestamp", "value"))
     df = match_routes(df, routes, env["name"])
     return df.select(
         *RECORD_ID,

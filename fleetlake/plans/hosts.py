@@ -25,6 +25,7 @@ from fleetlake.operators.routing import (
     reporting,
     routed_messages,
 )
+from fleetlake.sources.topic import read_topic
 
 
 def _reports(messages: DataFrame, routes: DataFrame, source: str) -> DataFrame:
@@ -307,7 +308,7 @@ def clock_skew(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _load(spark: SparkSession, tables: str):
-    return read_table(spark, tables, "messages"), read_table(spark, tables, "routes")
+    return read_topic(spark, tables), read_table(spark, tables, "routes")
 
 
 def host_inventory_latest(spark: SparkSession, tables: str) -> DataFrame:

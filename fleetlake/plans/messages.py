@@ -18,20 +18,21 @@ from fleetlake.functions.json import (
     PAYLOAD_VARIANT_MAP,
     kind_bit,
     merged_type,
+    payload_kinds,
+    payload_rows as payload_array,
+    schema_kind,
     snapshot_elements,
-    is_json_object,
-    variant_kind,
     with_envelope,
 )
 from fleetlake.operators.routing import (
     PAYLOAD_ID,
     RECORD_ID,
-    RESERVED_NAMES,
     long_form,
     payload_table,
     routed_messages,
 )
-from fleetlake.sources.topic import decode_message
+from fleetlake.operators.routes import routes_reading
+from fleetlake.sources.topic import decode_message, read_topic
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 def envelopes(messages: DataFrame) -> DataFrame:
     """Messages that are JSON objects, with their parsed envelope ``env``; repeats are kept."""
-    return with_envelope(messages.select(*RECORD_ID, "value")).where(is_json_object(F.col("env"))).drop("value")
+    return with_envelope(messages.select(*RECORD_ID, "value")).where("env is not null").drop("value")
 
 
 def envelope_summary(messages: DataFrame) -> DataFrame:
@@ -66,19 +67,10 @@ def envelope_fields(messages: DataFrame) -> DataFrame:
 
 
 def envelope_lookup(messages: DataFrame) -> DataFrame:
-    """Each distinct JSON-object message as a string map, with three keys looked up."""
-    m = F.from_json(F.col("value"), PAYLOAD_MAP)
-    return (
-        messages.select(*RECORD_ID, m.alias("m"))
-        .where(F.col("m").isNotNull())
-        .select(
-            *RECORD_ID,
-            F.try_element_at("m", F.lit("name")).alias("name"),
-            F.try_element_at("m", F.lit("hostIdentifier")).alias("host"),
-            F.try_element_at("m", F.lit("unixTime")).alias("unix_time"),
-        )
-        .dropDuplicates(RECORD_ID)
-    )
+    """Name, host and event time of each distinct message, looked up by key."""
+    return envelopes(messages).select(
+        *RECORD_ID, F.col("env.name").alias("name"), F.col("env.hostIdentifier").alias("host"), F.col("env.unixTime").alias("unix_time")
+    ).dropDuplicates(RECORD_ID)
 
 
 def routed(messages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -95,11 +87,9 @@ def payload_long_form(messages: DataFrame, routes: DataFrame, fill: str | None =
     """One row per routed payload row and non-null field, the value as text.
 
     With ``fill``, a value that is the empty string is replaced by ``fill``; no
-    other value changes.
+    other value changes. Repeats go as whole messages, before there is a row per value.
     """
-    rows = long_form(payload_table(routed_messages(messages, routes))).dropDuplicates(
-        PAYLOAD_ID + ["field"]
-    )
+    rows = long_form(payload_table(routed_messages(messages, routes).dropDuplicates(RECORD_ID)))
     if fill is not None:
         rows = rows.withColumn(
             "value", F.when(F.col("value") == F.lit(""), F.lit(fill)).otherwise(F.col("value"))
@@ -109,15 +99,9 @@ def payload_long_form(messages: DataFrame, routes: DataFrame, fill: str | None =
 
 def first_payload_long_form(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """The long form of each routed message's first payload row only."""
-    r = routed_messages(messages, routes).select(
-        "route", *RECORD_ID, F.try_element_at("payloads", F.lit(1)).alias("p")
-    ).where(F.col("p.position") == 0)
-    return (
-        r.select("route", *RECORD_ID, F.col("p.position").alias("position"),
-                 F.explode("p.fields").alias("field", "value"))
-        .where(F.col("value").isNotNull())
-        .dropDuplicates(PAYLOAD_ID + ["field"])
-    )
+    first = F.filter(F.slice("payloads", 1, 1), lambda p: p["position"] == 0).alias("payloads")
+    rows = routed_messages(messages, routes).select("route", *RECORD_ID, first).dropDuplicates(RECORD_ID)
+    return long_form(payload_table(rows))
 
 
 def exploded_payloads(messages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -140,22 +124,10 @@ def with_metadata(messages: DataFrame, routes: DataFrame) -> DataFrame:
     ).dropDuplicates(PAYLOAD_ID)
 
 
-def reserved_safe(fields_col: str = "fields", prefix: str = "payload_"):
-    """Payload map with every reserved name (ignoring case) renamed with ``prefix``."""
-    reserved = F.array(*[F.lit(n) for n in RESERVED_NAMES])
-    return F.transform_keys(
-        F.col(fields_col),
-        lambda k, v: F.when(F.array_contains(reserved, F.lower(k)), F.concat(F.lit(prefix), k))
-        .otherwise(k),
-    )
-
-
 def colliding_fields(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Payload rows with the broker timestamp kept beside the payload's own ``timestamp``."""
-    rows = payload_rows(messages, routes, "timestamp").withColumn("safe", reserved_safe())
-    return rows.select(
-        *PAYLOAD_ID, "timestamp",
-        F.try_element_at("safe", F.lit("payload_timestamp")).alias("payload_timestamp"),
+    return payload_rows(messages, routes, "timestamp").select(
+        *PAYLOAD_ID, "timestamp", F.try_element_at("fields", F.lit("timestamp")).alias("payload_timestamp")
     ).dropDuplicates(PAYLOAD_ID)
 
 
@@ -194,11 +166,10 @@ def first_rows(messages: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *cols)
 
 
-def _kinds_schema(kv: DataFrame, *group: str) -> DataFrame:
-    kinds = kv.select(*group, "field", variant_kind(F.col("v")).alias("kind")).where(
-        F.col("kind").isNotNull()
-    )
-    return kinds.groupBy(*group, "field").agg(F.bit_or(kind_bit(F.col("kind"))).alias("bits")).select(
+def _merged_types(kinds: DataFrame, *group: str) -> DataFrame:
+    """One type per group and field from the kinds found in each message."""
+    found = kinds.select(*group, F.inline("kinds"))
+    return found.groupBy(*group, "field").agg(F.bit_or(kind_bit(schema_kind(F.col("schema")))).alias("bits")).select(
         *group, "field", merged_type(F.col("bits")).alias("type")
     )
 
@@ -208,37 +179,45 @@ def json_record_schema(messages: DataFrame) -> DataFrame:
 
     Values that are not JSON objects are corrupt records and contribute nothing.
     """
-    obj = messages.select(F.from_json("value", PAYLOAD_VARIANT_MAP).alias("m")).where(
-        F.col("m").isNotNull()
-    )
-    return _kinds_schema(obj.select(F.explode("m").alias("field", "v")))
-
-
-def payload_variants(messages: DataFrame, routes: DataFrame, *extra: str) -> DataFrame:
-    """Routed payload rows with fields as VARIANT values, one row per non-null field."""
-    r = routed_messages(messages, routes, PAYLOAD_VARIANT_MAP)
-    return payload_table(r, *extra).select(
-        "route", *PAYLOAD_ID, *extra, F.explode("fields").alias("field", "v")
-    ).where(F.col("v").isNotNull())
+    record = F.array(F.struct(F.from_json("value", PAYLOAD_VARIANT_MAP).alias("fields")))
+    return _merged_types(with_envelope(messages.select("value")).where("env is not null").select(payload_kinds(record).alias("kinds")))
 
 
 def payload_schema(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Per route and payload field: the merged JSON type of all its non-null values."""
-    return _kinds_schema(payload_variants(messages, routes), "route")
+    return _merged_types(routed_messages(messages, routes, PAYLOAD_VARIANT_MAP).select("route", payload_kinds(F.col("payloads")).alias("kinds")), "route")
 
 
-def typed_system_info(messages: DataFrame, routes: DataFrame) -> DataFrame:
-    """system_info payload rows with six named fields as text.
+#: Spark types of discovered field types; objects and arrays stay JSON text.
+COLUMN_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean"}
 
-    Numbers stay as written; absent fields are null.
+
+def parsed_payloads(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Payload rows of ``routes`` as typed columns, with the schema discovered over all their messages.
+
+    Returns the identity, ``fields`` (all values as text) and ``payload``, a struct
+    of one typed field for each name that occurs. Only names and types reach the
+    driver. Integers of more than 64 bits are null in ``payload``.
     """
-    from fleetlake.operators.routes import routes_reading
+    schema = payload_schema(messages, routes).groupBy("field").agg(F.collect_set("type").alias("types")).orderBy("field").collect()
+    value = lambda name: F.try_element_at("fields", F.lit(name))
+    typed = [value(r["field"]).try_cast(COLUMN_TYPES.get(r["types"][0], "string") if len(r["types"]) == 1 else "string").alias(r["field"]) for r in schema]
+    rows = payload_rows(messages, routes).dropDuplicates(PAYLOAD_ID)
+    return rows.select("route", *PAYLOAD_ID, "fields", (F.struct(*typed) if typed else F.lit(None).cast("struct<>")).alias("payload"))
 
-    rows = payload_rows(messages, routes_reading(routes, "system_info"))
-    names = ["hostname", "uuid", "cpu_brand", "cpu_logical_cores", "cpu_sockets", "computer_name"]
-    return rows.select(
-        *PAYLOAD_ID, *[F.try_element_at("fields", F.lit(n)).alias(n) for n in names]
-    ).dropDuplicates(PAYLOAD_ID)
+
+#: Payload fields of system_info that reports read.
+SYSTEM_FIELDS = ["hostname", "uuid", "cpu_brand", "cpu_logical_cores", "cpu_sockets", "computer_name"]
+
+
+def system_info_fields(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """system_info payload rows with six named fields as text, null where absent or never sent.
+
+    Numbers stay as written.
+    """
+    rows = parsed_payloads(messages, routes_reading(routes, "system_info"))
+    known = rows.schema["payload"].dataType.names
+    return rows.select(*PAYLOAD_ID, *[(F.try_element_at("fields", F.lit(n)) if n in known else F.lit(None).cast("string")).alias(n) for n in SYSTEM_FIELDS])
 
 
 def rejection_reason(messages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -247,21 +226,17 @@ def rejection_reason(messages: DataFrame, routes: DataFrame) -> DataFrame:
     Reasons, in order: null_value, empty, not_json, no_name (no string ``name``),
     unknown_route, no_payload (no columns object, no snapshot array, or no rows).
     """
-    from fleetlake.functions.json import payload_rows as payload_array
-
-    kinds = F.from_json(F.col("value"), PAYLOAD_VARIANT_MAP)
-    name = F.col("env.name")
+    env = F.col("env")
     known = routes.select(F.col("route").alias("_route")).distinct()
-    df = with_envelope(messages.select(*RECORD_ID, "key", "value")).withColumn("kinds", kinds)
-    df = df.join(known, name == F.col("_route"), "left")
-    name_kind = variant_kind(F.try_element_at("kinds", F.lit("name")))
+    df = with_envelope(messages.select(*RECORD_ID, "key", "value"))
+    df = df.join(known, env["name"] == F.col("_route"), "left")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("value").rlike(r"^\s*$"), F.lit("empty"))
-        .when(~is_json_object(F.col("env")), F.lit("not_json"))
-        .when(name.isNull() | (F.coalesce(name_kind, F.lit("string")) != F.lit("string")), F.lit("no_name"))
+        .when(env.isNull(), F.lit("not_json"))
+        .when(~env["named"], F.lit("no_name"))
         .when(F.col("_route").isNull(), F.lit("unknown_route"))
-        .when(F.size(payload_array(F.col("env"))) == 0, F.lit("no_payload"))
+        .when(F.size(payload_array(env)) == 0, F.lit("no_payload"))
     )
     return df.select(*RECORD_ID, "key", "value", reason.alias("reason"))
 
@@ -277,7 +252,7 @@ def quarantine(messages: DataFrame, routes: DataFrame, path: str) -> DataFrame:
 
 
 def _m(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "messages")
+    return read_topic(spark, tables)
 
 
 def _mr(spark: SparkSession, tables: str):
@@ -357,4 +332,4 @@ def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_payload(spark: SparkSession, tables: str) -> DataFrame:
-    return typed_system_info(*_mr(spark, tables))
+    return system_info_fields(*_mr(spark, tables))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import read_table
-from fleetlake.functions.json import report_kind
+from fleetlake.functions.json import PAYLOAD_VARIANT_MAP, payload_kinds, report_kind
 from fleetlake.operators.routing import RECORD_ID, reporting, routed_messages
+from fleetlake.sources.topic import read_topic
 
 
 def _timed(messages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -83,11 +84,14 @@ def late_messages(messages: DataFrame, routes: DataFrame, late_after_s: int = 36
 
 
 def repeated_deliveries(messages: DataFrame) -> DataFrame:
-    """(key, value) groups delivered more than once: copies, distinct offsets, first record."""
+    """(key, value) groups delivered more than once: copies, distinct offsets, first record.
+
+    A digest stands for the value, so that no message text is moved.
+    """
     ident = F.struct(*RECORD_ID)
     groups = (
         messages.where(F.col("value").isNotNull())
-        .groupBy("key", "value")
+        .groupBy("key", F.sha2("value", 256).alias("digest"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.countDistinct(ident).alias("offsets"),
@@ -133,16 +137,11 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Per route, payload field and JSON kind: payload rows, first and last event time."""
-    from fleetlake.functions.json import PAYLOAD_VARIANT_MAP
-    from fleetlake.operators.routing import PAYLOAD_ID, payload_table
-
     rep = reporting(routed_messages(messages, routes, PAYLOAD_VARIANT_MAP))
-    kv = payload_table(rep, "event_time").select(
-        "route", *PAYLOAD_ID, "event_time", F.explode("fields").alias("field", "v")
-    ).select("route", *PAYLOAD_ID, "event_time", "field", report_kind(F.col("v")).alias("kind"))
-    kv = kv.where(F.col("kind").isNotNull()).dropDuplicates(PAYLOAD_ID + ["field"])
-    return kv.groupBy("route", "field", "kind").agg(
-        F.count(F.lit(1)).alias("rows"),
+    kinds = rep.select("route", *RECORD_ID, "event_time", payload_kinds(F.col("payloads")).alias("kinds")).dropDuplicates(RECORD_ID)
+    found = kinds.select("route", "event_time", F.inline("kinds"))
+    return found.groupBy("route", "field", report_kind(F.col("schema")).alias("kind")).agg(
+        F.sum("rows").alias("rows"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
     )
@@ -152,7 +151,7 @@ def schema_drift(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _mr(spark: SparkSession, tables: str):
-    return read_table(spark, tables, "messages"), read_table(spark, tables, "routes")
+    return read_topic(spark, tables), read_table(spark, tables, "routes")
 
 
 def route_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -176,11 +175,11 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, tables: str) -> DataFrame:
-    return repeated_deliveries(read_table(spark, tables, "messages"))
+    return repeated_deliveries(read_topic(spark, tables))
 
 
 def offset_gaps_job(spark: SparkSession, tables: str) -> DataFrame:
-    return offset_gaps(read_table(spark, tables, "messages"))
+    return offset_gaps(read_topic(spark, tables))
 
 
 def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -53,6 +53,17 @@ def decode_message(df: DataFrame) -> DataFrame:
     )
 
 
+def dealt_out(records: DataFrame) -> DataFrame:
+    """``records`` on all cores. Every job parses their JSON text, and a scan of few files would leave most cores idle."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records if records.rdd.getNumPartitions() >= cores else records.repartition(cores)
+
+
+def read_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed topic records of ``<folder>/messages.parquet``, dealt out to all cores."""
+    return dealt_out(spark.read.parquet(f"{folder.rstrip('/')}/messages.parquet"))
+
+
 def _stream_glob(path: str) -> str:
     # The file stream source watches folders or glob patterns; a single landed
     # file is turned into a one-file pattern.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake.config import read_table, run_folder
 from fleetlake.operators.keyed_table import KeyedTable
 from fleetlake.operators.routing import RECORD_ID, route_names
-from fleetlake.sources.topic import TRANSPORT_COLUMNS, read_topic_stream
+from fleetlake.sources.topic import TRANSPORT_COLUMNS, read_topic, read_topic_stream
 from fleetlake.streaming import stateful
 from fleetlake.streaming.ingest import (
     RouteIngest,
@@ -138,7 +138,7 @@ def shared_table_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
 def route_backfill_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Every route table rebuilt in one batch run (twice: the second replaces the first)."""
     run = run_folder(spark, "backfill")
-    messages = read_table(spark, tables, "messages")
+    messages = read_topic(spark, tables)
     ingest = RouteIngest(spark, f"{run}/tables", subscribed(spark, tables))
     backfill(spark, messages, ingest)
     backfill(spark, messages, ingest)
@@ -149,7 +149,7 @@ def fanout_sink(spark: SparkSession, tables: str) -> DataFrame:
     """One table per route under one root, the folder named after the route."""
     run = run_folder(spark, "fanout")
     ingest = RouteIngest(spark, f"{run}/tables", subscribed(spark, tables))
-    backfill(spark, read_table(spark, tables, "messages"), ingest)
+    backfill(spark, read_topic(spark, tables), ingest)
     counts = stored_counts(ingest)
     return counts.select("route", F.col("route").alias("location"), "payload_rows")
 
@@ -158,7 +158,7 @@ def shared_sink(spark: SparkSession, tables: str) -> DataFrame:
     """All routes in one table keyed by route and row identity; rows and fields per route."""
     run = run_folder(spark, "shared-sink")
     ingest = RouteIngest(spark, f"{run}/tables", subscribed(spark, tables), shared=True)
-    backfill(spark, read_table(spark, tables, "messages"), ingest)
+    backfill(spark, read_topic(spark, tables), ingest)
     lf = read_long_form(ingest)
     rows = stored_counts(ingest).select("route", "payload_rows")
     fields = lf.groupBy("route").agg(F.count_distinct("field").alias("fields"))
@@ -222,7 +222,7 @@ def fleet_capacity_sql(spark: SparkSession, tables: str) -> DataFrame:
     """Cores and memory per operating system, by SQL over the registered route tables."""
     run = run_folder(spark, "fleet-capacity")
     ingest = RouteIngest(spark, f"{run}/tables", subscribed(spark, tables))
-    backfill(spark, read_table(spark, tables, "messages"), ingest)
+    backfill(spark, read_topic(spark, tables), ingest)
     fields = {HARDWARE_ROUTE: ["cpu_logical_cores", "physical_memory"], SYSTEM_ROUTE: ["name", "version"]}
     names = register_routes(ingest, f"{run}/external", fields)
     return spark.sql(FLEET_CAPACITY_SQL.format(hardware=names[HARDWARE_ROUTE], system=names[SYSTEM_ROUTE]))
