@@ -113,8 +113,15 @@ def as_of(valid: DataFrame, instant: str, spec: TableSpec = TRIPS) -> DataFrame:
 
 
 def changed_since(valid: DataFrame, instant: str, spec: TableSpec = TRIPS) -> DataFrame:
-    """Current version of records whose winner is newer than ``instant``; deletes omitted."""
-    return snapshot(valid, spec).where(F.col("_commit_time") > F.lit(instant))
+    """Current version of records whose winner is newer than ``instant``; deletes omitted.
+
+    The latest commit wins, so older changes can't matter and are not read. Only
+    where a late row may lose to an older commit's does the whole history count.
+    """
+    newer = F.col("commit_time") > F.lit(instant)
+    if spec.late_loses:
+        return live_rows(latest(valid, spec).where(newer), spec)
+    return snapshot(valid.where(newer), spec)
 
 
 def precombine(changes: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
@@ -150,6 +157,18 @@ def tagged(valid: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
     return v.withColumn("kind", kind)
 
 
+def tag_batch(batch: DataFrame, stored_keys: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
+    """One precombined batch classified against the keys of the live records: no older version is read.
+
+    ``stored_keys`` has the record columns of every live record, each once.
+    """
+    stored = stored_keys.select(*[F.col(c).alias("_s_" + c) for c in spec.record], F.lit(True).alias("_live"))
+    same = [batch[c].eqNullSafe(stored["_s_" + c]) for c in spec.record]
+    known = F.coalesce(F.col("_live"), F.lit(False))
+    kind = F.when(F.col("op") == "upsert", F.when(known, F.lit("update")).otherwise(F.lit("insert"))).when(known, F.lit("delete")).otherwise(F.lit("noop"))
+    return batch.join(stored, same, "left").select(*batch.columns, kind.alias("kind"))
+
+
 def live_deltas(valid: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
     """Per commit, the change in the number of live records it caused."""
     v = versions(valid, spec)

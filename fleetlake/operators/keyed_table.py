@@ -318,8 +318,17 @@ class KeyedTable:
         return self.rows(instant).drop("_deleted")
 
     def incremental(self, begin: str, end: str | None = None) -> DataFrame:
-        """Current version of records whose newest change is after ``begin``; deletes omitted."""
-        return self.snapshot(end).where(F.col("_commit_time") > F.lit(begin))
+        """Current version of records whose newest change is after ``begin``; deletes omitted.
+
+        Where changes are stored as such and the later commit wins, only folders after ``begin`` are read.
+        """
+        rows = self.snapshot(end)
+        if self.mode == "mor" and not self.spec.late_loses:
+            t = end or self.commits()[-1]
+            newer = [e.instant for e in self.timeline() if e.action == "commit" and begin < e.instant <= t and e.rows != 0]
+            changes = self._scan().where((F.col("_kind") == "delta") & F.col("_version").isin(newer))
+            rows = _merge(changes, self.spec).where(~F.col("_deleted")).select(rows.columns)
+        return rows.where(F.col("_commit_time") > F.lit(begin))
 
     # --- writes -------------------------------------------------------------------
 
@@ -439,7 +448,7 @@ class KeyedTable:
         base (so rows untouched since older commits survive); later commits stay.
         """
         commits = self.commits()
-        if len(commits) <= n:
+        if len(commits) < n:
             return None
         h = commits[-n]
         if self.mode == "mor" and h not in self._bases(h):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetlake.config import read_table, run_folder
 from fleetlake.operators import changes as ch
 from fleetlake.operators.changes import TRIPS, normalized_key, valid_changes
+from fleetlake.operators.files import read_keys, register_external, write_by_key, write_sized
 from fleetlake.operators.keyed_table import KeyedTable, HorizonError
 
 SNAPSHOT_COLUMNS = ["_commit_time", *TRIPS.columns]
@@ -154,9 +155,9 @@ def trip_snapshot_fare_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def trip_incremental_fare_query(spark: SparkSession, tables: str) -> DataFrame:
     """Find the second-newest snapshot commit, then query what changed after it in SQL."""
-    snap = snapshot_read(spark, tables)
-    begin = start_instant(snap).first()["commit_time"]
-    snap.where(F.col("_commit_time") > F.lit(begin)).createOrReplaceTempView("trips_incremental")
+    valid = _valid(spark, tables)
+    begin = start_instant(ch.snapshot(valid)).first()["commit_time"]
+    ch.changed_since(valid, begin).createOrReplaceTempView("trips_incremental")
     return spark.sql(INCREMENTAL_FARE_SQL)
 
 
@@ -259,12 +260,13 @@ def split_invalid(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def reject_invalid_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Write rejected change rows to a quarantine table and return what it holds."""
-    changes = read_table(spark, tables, "trip_changes")
-    _, rejected = split_invalid(changes)
+    """Set rejected change rows aside and upsert the accepted ones; returns what the quarantine table holds."""
+    changes, commits = _load(spark, tables)
+    accepted, rejected = split_invalid(changes)
     path = run_folder(spark, "trip-quarantine")
-    rejected.dropDuplicates(["change_id"]).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("change_id", "commit_time", "reason")
+    rejected.dropDuplicates(["change_id"]).write.mode("overwrite").parquet(f"{path}/rejected")
+    upsert_all(accepted, commits, f"{path}/trips")
+    return spark.read.parquet(f"{path}/rejected").select("change_id", "commit_time", "reason")
 
 
 def _requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -283,16 +285,14 @@ def lookup_requested_keys(spark: SparkSession, tables: str) -> DataFrame:
 # --- stored tables --------------------------------------------------------------------
 
 
-def build_table(spark: SparkSession, tables: str, mode: str, root: str | None = None,
-                **options) -> KeyedTable:
-    """Apply every completed commit in instant order to a new keyed table."""
-    changes, commits = _load(spark, tables)
+def upsert_all(changes: DataFrame, commits: DataFrame, root: str, mode: str = "mor", **options) -> KeyedTable:
+    """Apply the valid changes of every completed commit in instant order to a new keyed table."""
     valid = valid_changes(changes, commits)
     # Merge-on-read logs keep every change of a commit and pick winners when read;
     # copy-on-write merges at write time, so its batches are precombined first.
     changes_only = valid.dropDuplicates(["change_id"]) if mode == "mor" else ch.precombine(valid)
     batches = changes_only.select("commit_time", "op", "change_id", *TRIPS.columns).persist()
-    table = KeyedTable(spark, root or run_folder(spark, f"trips-{mode}"), TRIPS, mode, **options)
+    table = KeyedTable(changes.sparkSession, root, TRIPS, mode, **options)
     instants = ch.completed_instants(commits)
     try:
         if mode == "mor":
@@ -305,6 +305,12 @@ def build_table(spark: SparkSession, tables: str, mode: str, root: str | None =
     return table
 
 
+def build_table(spark: SparkSession, tables: str, mode: str, root: str | None = None,
+                **options) -> KeyedTable:
+    """The trips table built from all its change batches."""
+    return upsert_all(*_load(spark, tables), root or run_folder(spark, f"trips-{mode}"), mode, **options)
+
+
 def _snapshot_of(table: KeyedTable) -> DataFrame:
     return table.snapshot().select(*SNAPSHOT_COLUMNS)
 
@@ -446,10 +452,10 @@ def repair_moved_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def key_lookup(spark: SparkSession, tables: str) -> DataFrame:
-    """Current records of the stored table whose key was requested, case and padding ignored."""
-    snap = _snapshot_of(build_table(spark, tables, "mor"))
-    keys = _requests(spark, tables).select("norm").distinct()
-    return snap.join(keys, normalized_key(snap["uuid"]) == keys["norm"], "left_semi")
+    """Current records whose key was requested, case and padding ignored, from files sorted by key."""
+    path = run_folder(spark, "trips-by-key")
+    write_by_key(snapshot_read(spark, tables).withColumn("norm", normalized_key(F.col("uuid"))), path, "norm")
+    return read_keys(spark, path, "norm", _requests(spark, tables).select("norm")).select(*SNAPSHOT_COLUMNS)
 
 
 def partitioned_write(spark: SparkSession, tables: str) -> DataFrame:
@@ -473,8 +479,6 @@ def partition_discovery(spark: SparkSession, tables: str) -> DataFrame:
 
 def sized_write(spark: SparkSession, tables: str, max_bytes: int = 524_288) -> DataFrame:
     """Snapshot written in files of about ``max_bytes`` at most, read back unchanged."""
-    from fleetlake.operators.files import write_sized
-
     path = run_folder(spark, "trips-sized")
     write_sized(snapshot_read(spark, tables), path, max_bytes)
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
@@ -488,8 +492,6 @@ EXTERNAL_COUNTS_SQL = (
 
 
 def _external(spark: SparkSession, tables: str, name: str) -> str:
-    from fleetlake.operators.files import register_external
-
     path = run_folder(spark, "trips-export")
     snap = snapshot_read(spark, tables)
     snap.write.mode("overwrite").partitionBy("partitionpath").parquet(path)

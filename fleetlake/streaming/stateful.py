@@ -33,11 +33,15 @@ def to_folder(stream: DataFrame, path: str, checkpoint: str, mode: str = "append
 
 
 def batch_log(records: DataFrame, path: str, checkpoint: str):
-    """Log each micro-batch's record identities under ``path/batch=<id>`` (replay-safe)."""
+    """Log each micro-batch's record counts under ``path/batch=<id>`` (replay-safe).
+
+    Which offsets came is kept as bitmaps, one bit a record, so that repeats can
+    be told exactly without storing identities.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*RECORD_ID).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id}"
-        )
+        batch.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("bucket")).agg(
+            F.count("*").alias("records"), F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets")
+        ).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     q = (records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -47,10 +51,10 @@ def batch_log(records: DataFrame, path: str, checkpoint: str):
 
 def batch_totals(spark: SparkSession, path: str) -> DataFrame:
     """Records and distinct records over a batch log."""
-    log = spark.read.schema("topic string, partition int, offset bigint, batch bigint").parquet(path)
-    return log.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(*RECORD_ID).alias("distinct_messages"),
+    log = spark.read.schema("topic string, partition int, bucket bigint, records bigint, offsets binary, batch bigint").parquet(path)
+    buckets = log.groupBy("topic", "partition", "bucket").agg(F.sum("records").alias("records"), F.bitmap_count(F.bitmap_or_agg("offsets")).alias("distinct"))
+    return buckets.agg(
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct_messages")
     )
 
 
