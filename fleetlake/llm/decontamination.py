@@ -207,7 +207,7 @@ def drop_contaminated(
     """The documents of which phrase matches cover less than ``percent`` of the words."""
     found = find_benchmark_passages(documents, benchmark, id_col, text_col)
     drop = found.where(contaminated(percent)).select(F.col("id").alias("drop_id")).distinct()
-    return documents.join(drop, F.col(id_col).eqNullSafe(F.col("drop_id")), "left_anti")
+    return documents.join(drop, documents[id_col].eqNullSafe(drop["drop_id"]), "left_anti")
 
 
 def contaminated(percent: int = 5) -> Column:

@@ -130,6 +130,8 @@ def find_exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
 def drop_exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that stay, with all their columns; null and repeated rows as in ``find_exact_duplicates``."""
     found = find_exact_duplicates(documents, id_col, text_col).where("kept")
-    stay = found.select(row_key(F.col("id"), F.col("text_sha256")).alias("__key"))
-    keyed = documents.withColumn("__key", row_key(F.col(id_col), F.sha2(normalised(F.col(text_col)), 256)))
-    return keyed.join(stay, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
+    # Longer than every name in the table, so that it replaces no column.
+    key = max(("__key", *(f"{c}_" for c in documents.columns)), key=len)
+    stay = found.select(row_key(F.col("id"), F.col("text_sha256")).alias(key))
+    keyed = documents.withColumn(key, row_key(F.col(id_col), F.sha2(normalised(F.col(text_col)), 256)))
+    return keyed.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -4,8 +4,12 @@ Each page is parsed once to hash its element subtrees outside the article.
 Spark counts on how many pages of a host each subtree occurs, where pages with
 the same text count once: copies of a page are no template. Subtrees that
 recur on many pages of their host are its template and are deleted when the
-pages are parsed for their text; an article inside them stays. Elements that are never main text (menus,
-forms, scripts and the like) go by name or class on every host.
+pages are parsed for their text; an article inside them stays.
+
+Elements that are never main text (menus, forms, scripts and the like) go by
+name or class on every host. An article inside of one goes too, unless it holds
+most of the page's text: then the element was the page's frame. Where articles
+hold little of the text, they are teasers, and what is around them counts.
 """
 
 from __future__ import annotations
@@ -30,11 +34,15 @@ TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.1
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 DROPPED = {"nav", "header", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
+#: Class names of such elements, alone or with the usual words before and after (``site-footer``, ``comment-list``).
 DROPPED_CLASSES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
     "consent", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
     "share", "sidebar", "social", "sponsored", "subscribe",
 }
+CLASS_FRAME = re.compile(r"^(?:(?:site|page|global|main)[-_])?([a-z]+?)(?:[-_](?:area|bar|block|box|container|content|links|list|section|widget|wrapper))*$")
+#: Articles with a smaller share of the text than this are teasers.
+ARTICLE_SHARE = 0.2
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "td", "th", "tr", "ul",
@@ -55,17 +63,17 @@ class Element:
     name: str
     digest: int
     dropped: bool
-    inside: bool
+    article: int
     first_block: int
 
 
 def _unwanted(name: str, attributes: str) -> bool:
     if name in DROPPED:
         return True
-    if name in CONTENT or name in ("html", "body") or not attributes:
+    if name in ("html", "body") or not attributes:
         return False
-    words = {w for m in CLASS.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(DROPPED_CLASSES)
+    names = (c for m in CLASS.finditer(attributes) for c in (m[1] or m[2] or m[3] or "").lower().split())
+    return any((m := CLASS_FRAME.match(c)) and m[1] in DROPPED_CLASSES for c in names)
 
 
 class Page:
@@ -73,10 +81,13 @@ class Page:
 
     def __init__(self, source: str, template: frozenset[int] = frozenset()):
         self.template = template
-        self.blocks: list[tuple[bool, str]] = []
+        #: Number of the article that a block lies in (0 for none) and its text.
+        self.blocks: list[tuple[int, str]] = []
+        #: Per article number, whether it lies in an unwanted element or is one.
+        self.hidden = [False]
         self.subtrees: set[int] = set()
         self.text: list[str] = []
-        self.stack = [Element("", 0, False, False, 0)]
+        self.stack = [Element("", 0, False, 0, 0)]
         self.open: dict[str, int] = {}
         at = 0
         while m := TAG.search(source, at):
@@ -103,13 +114,13 @@ class Page:
         top = self.stack[-1]
         if text and not top.dropped:
             self.text.append(text)
-        if not top.inside and not text.isspace():
+        if not top.article and not text.isspace():
             top.digest = xxhash.xxh3_64_intdigest(text, top.digest)
 
     def _flush(self) -> None:
         if self.text:
             if text := " ".join(html.unescape("".join(self.text)).split()):
-                self.blocks.append((self.stack[-1].inside, text))
+                self.blocks.append((self.stack[-1].article, text))
             self.text = []
 
     def _open(self, name: str, attributes: str) -> None:
@@ -126,7 +137,11 @@ class Page:
         top = self.stack[-1]
         self.open[name] = self.open.get(name, 0) + 1
         start = xxhash.xxh3_64_intdigest(name)
-        self.stack.append(Element(name, start, top.dropped or _unwanted(name, attributes), top.inside or name in CONTENT, len(self.blocks)))
+        dropped, article = top.dropped or _unwanted(name, attributes), top.article
+        if name in CONTENT and (dropped or not article):
+            self.hidden.append(dropped)
+            dropped, article = False, len(self.hidden) - 1
+        self.stack.append(Element(name, start, dropped, article, len(self.blocks)))
 
     def _close(self, name: str) -> None:
         if self.open.get(name):
@@ -139,7 +154,7 @@ class Page:
             self._flush()
         self.stack.pop()
         self.open[top.name] -= 1
-        if not top.inside:
+        if not top.article:
             self.subtrees.add(top.digest)
             if top.digest in self.template:
                 self.blocks[top.first_block :] = [block for block in self.blocks[top.first_block :] if block[0]]
@@ -148,9 +163,17 @@ class Page:
         return top.name
 
     def main_text(self) -> str:
-        """The blocks of the article if the page marks one, else all that are left."""
-        marked = any(inside for inside, _ in self.blocks)
-        return "\n\n".join(text for inside, text in self.blocks if inside or not marked)
+        """The blocks of the page's articles, or all wanted ones if it marks none but teasers."""
+        sizes = [0] * len(self.hidden)
+        for article, text in self.blocks:
+            sizes[article] += len(text)
+        shown = {a for a, hidden in enumerate(self.hidden) if not hidden}
+        longest = max(range(len(sizes)), key=sizes.__getitem__)
+        if sizes[longest] > sum(sizes[a] for a in shown):
+            shown.add(longest)
+        if sum(sizes[a] for a in shown if a) > ARTICLE_SHARE * sizes[0]:
+            shown.discard(0)
+        return "\n\n".join(text for article, text in self.blocks if article in shown)
 
 
 def _signed(digest: int) -> int:

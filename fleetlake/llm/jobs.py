@@ -117,7 +117,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    return found.select(
+        "doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"), (F.size("found") > 0).alias("has_personal_data"),
+    )
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

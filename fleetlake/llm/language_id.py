@@ -27,8 +27,8 @@ DOCUMENTS_PER_LANGUAGE = 3000
 MIN_SHARE = 0.01
 #: Slots of the shared table, and lookups per n-gram.
 SLOTS, LOOKUPS = 1 << 20, 3
-#: Languages that one mask can hold.
-MAX_LANGUAGES = 64
+#: Languages in one word of a mask; more languages take more words.
+WORD = 64
 UNKNOWN = "und"
 _CHUNK = 1 << 20
 _GRAM_BITS = np.uint64(8 * GRAM)
@@ -69,26 +69,25 @@ class LanguageFilter:
     def build(cls, pairs: list[tuple[str, int]], sizes: dict[str, int]) -> LanguageFilter:
         """From (language, n-gram) pairs and the number of labelled documents per language."""
         languages = sorted(sizes)
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{len(languages)} languages; one mask holds {MAX_LANGUAGES}")
-        table = np.zeros(SLOTS, np.uint64)
+        place = {x: i for i, x in enumerate(languages)}
+        table = np.zeros((-(-len(languages) // WORD), SLOTS), np.uint64)
         codes = np.array([g for _, g in pairs], np.int64).astype(np.uint64)
-        bits = np.uint64(1) << np.array([languages.index(x) for x, _ in pairs], np.uint64)
+        word, bit = np.divmod(np.array([place[x] for x, _ in pairs], np.int64), WORD)
         for k in range(LOOKUPS):
-            np.bitwise_or.at(table, _slots(codes, k), bits)
-        fill = np.array([(table >> np.uint64(i) & np.uint64(1)).mean() for i in range(len(languages))])
+            np.bitwise_or.at(table, (word, _slots(codes, k)), np.uint64(1) << bit.astype(np.uint64))
+        fill = np.array([(table[i // WORD] >> np.uint64(i % WORD) & np.uint64(1)).mean() for i in range(len(languages))])
         return cls(table, languages, fill**LOOKUPS, languages.index(max(languages, key=lambda x: (sizes[x], x))) if languages else -1)
 
     def predict(self, text: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The language of each text and its share of all corrected counts."""
         hits, total = np.zeros((len(self.languages), len(text))), np.zeros(len(text))
         for row, code in grams(text):
-            mask = self.table[_slots(code, 0)]
-            for k in range(1, LOOKUPS):
-                mask &= self.table[_slots(code, k)]
             total += np.bincount(row, minlength=len(text))
-            for i in range(len(self.languages)):
-                hits[i] += np.bincount(row[(mask >> np.uint64(i) & np.uint64(1)).astype(bool)], minlength=len(text))
+            slots = [_slots(code, k) for k in range(LOOKUPS)]
+            for word, table in enumerate(self.table):
+                mask = np.bitwise_and.reduce([table[s] for s in slots])
+                for i in range(WORD * word, min(WORD * (word + 1), len(self.languages))):
+                    hits[i] += np.bincount(row[(mask >> np.uint64(i % WORD) & np.uint64(1)).astype(bool)], minlength=len(text))
         own = np.clip(hits - self.chance[:, None] * total, 0, None) / (1 - self.chance[:, None])
         lettered = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         if not self.languages:

@@ -35,6 +35,8 @@ class Limits:
     loss_tokens: int = 4096
 
 
+#: Waiting examples that are compared for each place, so that packing time grows with their number only.
+POOL = 2048
 #: Bytes of text that a task tokenises and packs at once.
 GROUP_BYTES = 24 << 20
 
@@ -65,7 +67,7 @@ class Packer:
         needs = np.stack([left, np.ones(len(left)), left - quiet])[:, waiting] / cap[:, None]
         room, offset, n = cap.copy(), 0, len(waiting)
         while n:
-            free, now = room / cap, needs[:, :n]
+            free, now = room / cap, needs[:, : min(n, POOL)]
             aligned = free @ now
             fits = (now[0] <= free[0]) & (now[1] <= free[1] + 1e-12) & (now[2] <= free[2])
             k = int(np.argmax(aligned * fits))

@@ -68,7 +68,9 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
                 m = IP.match(text, last)
                 # Starts inside the same digits cannot succeed either.
                 ip_from = (m or DIGITS.match(text, last)).end()
-                if m and all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m.group().split(".")):
+                # Python refuses to convert very long numbers, so leading zeros go first.
+                parts = [x.lstrip("0") for x in m.group().split(".")] if m else ["256"]
+                if all(len(x) <= 3 and int(x or 0) <= 255 for x in parts):
                     found.append((last, 1, ip_from))
         elif anchor == "at":
             start = email_from + len(text[email_from:last].rstrip(LOCAL_PART))

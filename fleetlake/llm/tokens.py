@@ -82,7 +82,8 @@ def token_ids(text: pa.Array, tokenizer: Tokenizer, divider: tuple[str, int]) ->
     encoded on their own. ``divider`` is one of its special tokens and its id.
     """
     words, codes, at = _split(text.fill_null(""))
-    bare = pc.replace_substring_regex(pc.ascii_lower(words), r"([\p{L}\p{N}])([.,!?]+)$", r"\1 \2")
+    # Not after capitals: some of them end with a mark once the tokenizer has lower-cased them.
+    bare = pc.replace_substring_regex(pc.ascii_lower(words), r"([\p{Ll}\p{Lo}\p{N}])([.,!?]+)$", r"\1 \2")
     parts, part_codes, part_at = _split(bare)
     pieces = _encode_words(parts.to_pylist(), tokenizer, divider).grouped(part_codes, part_at)
     out = []

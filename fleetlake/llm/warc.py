@@ -26,8 +26,9 @@ from fleetlake.config import run_folder
 from fleetlake.llm.joins import small_side
 from fleetlake.llm.text_arrays import limit_batches
 
-#: Captures in one archive file at most.
-CAPTURES_PER_FILE = 4000
+#: Captures in one archive file at most, and bytes of a payload from which a capture has a file of its own.
+#: A file is read as one value, which holds 2 GB at most.
+CAPTURES_PER_FILE, LARGE_PAYLOAD = 4000, 256 << 10
 CRLF = "\r\n"
 
 
@@ -99,8 +100,10 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         F.concat_ws("", *fields),
     )
     # The writer ends each row with the second of the two line ends that close a record.
-    text = rows.select(F.concat(request, F.lit(CRLF), response, F.lit(CRLF), metadata).alias("value"))
-    text.write.option("lineSep", CRLF).option("compression", "gzip").option("maxRecordsPerFile", CAPTURES_PER_FILE).text(folder)
+    large = F.octet_length("payload") >= LARGE_PAYLOAD
+    for part, captures_per_file in ((~large, CAPTURES_PER_FILE), (large, 1)):
+        text = rows.where(part).select(F.concat(request, F.lit(CRLF), response, F.lit(CRLF), metadata).alias("value"))
+        text.write.mode("append").option("lineSep", CRLF).option("compression", "gzip").option("maxRecordsPerFile", captures_per_file).text(folder)
 
 
 def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
@@ -157,7 +160,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in a folder, gzip or plain. Digests of stored payloads are computed anew."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    limit_batches(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc,txt}").load(folder).select("content")
     schema = ", ".join(f"{f.name} {({'int64': 'long'}).get(str(f.type), str(f.type))}" for f in _RECORD)
     return files.mapInArrow(_read, schema)
