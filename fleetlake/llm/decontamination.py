@@ -43,10 +43,12 @@ class Items:
     words: np.ndarray
     at: np.ndarray
 
-    def anchors(self, counts: dict[int, int]) -> list[tuple[int, int, int, int]]:
-        """(word, item, place, words that must meet) of the rarest words of every window.
+    def anchors(self, counts: dict[int, int]) -> list[tuple[int, int, int, int, int, bool]]:
+        """(word, item, place, words that must meet, item's length, whether the word serves near matches).
 
-        Words that the corpus lacks are left out: their windows occur nowhere.
+        The rarest words of every window find phrases. For near matches, so many
+        of the item's rarest words are looked up that two must meet in a passage
+        that lacks no more words than allowed. Words that the corpus lacks are left out.
         """
         rarity = np.array([counts.get(w, 0) for w in self.words.astype(np.int64).tolist()], np.int64)
         chosen = []
@@ -55,8 +57,12 @@ class Items:
                 continue
             windows = np.lib.stride_tricks.sliding_window_view(rarity[a:b], min(WINDOW, b - a))
             rarest = np.argsort(windows, axis=1, kind="stable")[:, :ANCHORS] + np.arange(len(windows))[:, None]
-            needed = min(ANCHORS, b - a)
-            chosen += [(int(self.words[a + p].astype(np.int64)), item, int(p), int(needed)) for p in np.unique(rarest) if rarity[a + p]]
+            needed, own = min(ANCHORS, b - a), self.words[a:b]
+            by_rarity = own[np.argsort(rarity[a:b], kind="stable")]
+            distinct = by_rarity[np.sort(np.unique(by_rarity, return_index=True)[1])]
+            near = np.isin(own, distinct[: int((1 - NEAR_SHARE) * (b - a) + 1e-6) + 2])
+            places = np.union1d(np.unique(rarest), np.flatnonzero(near))
+            chosen += [(int(own[p].astype(np.int64)), item, int(p), int(needed), int(b - a), bool(near[p])) for p in places if rarity[a + p]]
         return chosen
 
 
@@ -113,14 +119,29 @@ def _index(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.
         )
 
 
+def _near(text: np.ndarray, own: np.ndarray) -> bool:
+    """Whether some window as long as the item ``own`` holds most of its words."""
+    words, times = np.unique(own, return_counts=True)
+    at, which = _places(text, words)
+    order = np.lexsort((at, which))
+    at, which = at[order], which[order]
+    before = np.append(-1, at[:-1])
+    before[np.append(True, which[1:] != which[:-1])] = -1
+    # A word counts in all windows that start after its last occurrence and reach this one.
+    held = np.zeros(len(text) + 1, np.int64)
+    np.add.at(held, np.maximum(at - len(own), before) + 1, times[which])
+    np.add.at(held, at + 1, -times[which])
+    return bool(np.cumsum(held).max() >= NEAR_SHARE * len(own))
+
+
 def _read_matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     """Compare item words with the text at each start where index lists met."""
     for batch in batches:
         words, at = word_hashes(batch.column("text"), ALPHANUMERIC)
         hits, phrases, near = [], [], []
-        for r, starts in enumerate(batch.column("starts").to_pylist()):
+        for r, (starts, ranges) in enumerate(zip(batch.column("starts").to_pylist(), batch.column("ranges").to_pylist(), strict=True)):
             text, hit, exact, close = words[at[r] : at[r + 1]], np.zeros(at[r + 1] - at[r], bool), set(), set()
-            for item, start in {(x["item"], x["start"]) for x in starts}:
+            for item, start in {(x["item"], x["start"]) for x in starts or []}:
                 own = items.words[items.at[item] : items.at[item + 1]]
                 a, b = max(0, start), min(len(text), start + len(own))
                 equal = np.concatenate([[False], text[a:b] == own[a - start : b - start], [False]])
@@ -129,7 +150,10 @@ def _read_matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[p
                     if y - x >= min(WINDOW, len(own)):
                         hit[a + x : a + y] = True
                         exact.add(item)
-                if item not in exact and np.isin(own, text[a:b]).mean() >= NEAR_SHARE:
+            for item, number in {(x["item"], x["range"]) for x in ranges or []}:
+                own = items.words[items.at[item] : items.at[item + 1]]
+                a, b = (number - 2) * 2 * len(own), (number + 2) * 2 * len(own)
+                if item not in exact and item not in close and _near(text[max(0, a) : max(0, b)], own):
                     close.add(item)
             hits.append(np.flatnonzero(hit))
             phrases.append([items.ids[i] for i in sorted(exact)])
@@ -168,16 +192,23 @@ def find_benchmark_passages(
         seen = texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
         anchors = items.anchors(dict(map(tuple, seen)))
         postings = index(np.unique(np.array([a[0] for a in anchors], np.int64).astype(np.uint64)), f"index-{n}")
-        plan = spark.createDataFrame(anchors, "term long, item int, place int, needed int")
+        plan = spark.createDataFrame(anchors, "term long, item int, place int, needed int, size int, near boolean")
         met = (
             postings.join(F.broadcast(plan), "term")
-            .select("id", "item", "needed", "place", F.explode("positions").alias("position"))
+            .select("id", "item", "needed", "place", "size", "near", "term", F.explode("positions").alias("position"))
             .withColumn("start", F.col("position") - F.col("place"))
-            .groupBy("id", "item", "start", "needed").agg(F.count("*").alias("n")).where("n >= needed")
         )
-        starts = store(met.groupBy("id").agg(F.collect_list(F.struct("item", "start")).alias("starts")), f"starts-{n}")
-        own = starts.withColumnRenamed("id", "met_id")
-        read = texts.join(small_side(own), F.col("id").eqNullSafe(F.col("met_id"))).select("id", "text", "starts")
+        exact = met.groupBy("id", "item", "start", "needed").agg(F.count("*").alias("n")).where("n >= needed")
+        # Starts that inserted words have moved apart still share one of two overlapping ranges.
+        number = F.floor(F.col("start") / (2 * F.col("size"))).cast("int")
+        ranges = met.where("near").select("id", "item", "needed", "term", F.explode(F.array(number, number + 1)).alias("range")).groupBy("id", "item", "range", "needed")
+        ranges = ranges.agg(F.min("term").alias("a"), F.max("term").alias("b")).where("a < b or needed = 1")
+        places = exact.select("id", F.struct("item", "start").alias("start"), F.lit(None).cast("struct<item: int, range: int>").alias("range")).union(
+            ranges.select("id", F.lit(None).cast("struct<item: int, start: int>"), F.struct("item", "range"))
+        )
+        own = store(places.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("range").alias("ranges")), f"places-{n}")
+        own = own.withColumnRenamed("id", "met_id")
+        read = texts.join(small_side(own), F.col("id").eqNullSafe(F.col("met_id"))).select("id", "text", "starts", "ranges")
         found.append(
             read.mapInArrow(
                 partial(_read_matches, items=items),

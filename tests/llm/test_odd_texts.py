@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlake.llm import jobs
-from fleetlake.llm.decontamination import drop_contaminated
+from fleetlake.llm.decontamination import drop_contaminated, find_benchmark_passages
 from fleetlake.llm.exact_dedup import drop_exact_duplicates
 from fleetlake.llm.html_text import Page
 from fleetlake.llm.language_id import LanguageFilter, grams
@@ -112,6 +112,30 @@ def test_filters_keep_columns_with_any_name(spark):
     assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(2, "else", "c", "d")]
 
 
+def test_changed_passages_are_near_matches(spark):
+    """Inserted, replaced and missing words hide no passage that keeps four fifths of an item."""
+    rnd = random.Random(12)
+    fill = lambda n: [f"f{rnd.randint(0, 50)}" for _ in range(n)]
+    items = {f"i{n}": [f"{n}x{k}" for k in range(n)] for n in (5, 10, 13, 20, 60)}
+    docs, expected = [], {}
+    for name, words in items.items():
+        for _ in range(12):
+            changed = list(words)
+            for _ in range(len(words) // 5):
+                k = rnd.randrange(len(changed))
+                changed[k : k + 1] = rnd.choice([[changed[k], "extra"], ["other"]])
+            window = lambda text: max(len(set(text[i : i + len(words)]) & set(words)) for i in range(len(text)))
+            text = fill(rnd.randint(0, 90)) + changed + fill(30)
+            expected[len(docs)] = [name] if window(text) >= 0.8 * len(words) else []
+            docs.append((len(docs), " ".join(text)))
+    found = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id string, text string"))
+    got = {r.id: r for r in found.collect()}
+    assert sum(map(bool, expected.values())) > 30
+    for i, names in expected.items():
+        # A window of 13 words is a phrase match even where too few words are near.
+        assert got[i].near_items == [n for n in names if n not in got[i].phrase_items], docs[i]
+
+
 @pytest.fixture(scope="module")
 def folder(spark):
     """A folder with a few documents, pages, labels and benchmark items."""
