@@ -14,30 +14,36 @@ from fleetlake.sources.topic import read_topic
 DAY_S = 86_400
 
 
-def config_changes(messages: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per machine and route, each field whose value differs from the machine's previous report.
+MACHINE = ["route", "host", "has_uuid", "uuid"]
+
+
+def machine_reports(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """The payload fields that each machine reported on each route, one row per second.
 
     A machine is a host with a hardware ``uuid``, or without one. Of several
-    reports in one second the last to arrive counts. A missing field equals a
-    null one. First reports give no rows.
+    reports in one second the last to arrive counts.
+    """
+    rows = payload_table(reporting(routed_messages(messages, routes)), "host", "event_time", "timestamp")
+    uuid = F.try_element_at("fields", F.lit("uuid"))
+    return rows.withColumns({"has_uuid": uuid.isNotNull(), "uuid": F.coalesce(uuid, F.lit(""))}).groupBy(
+        *MACHINE, "event_time"
+    ).agg(F.max_by("fields", F.struct("timestamp", "partition", "offset", "position")).alias("fields"))
+
+
+def config_changes(reports: DataFrame) -> DataFrame:
+    """Per machine and route, each field whose value differs from the machine's previous report.
+
+    A missing field equals a null one. First reports give no rows.
 
     Reports are ordered within days, and the last one of each day is handed on
     to the next. So no task holds the history of a host name that many machines share.
     """
-    rows = payload_table(reporting(routed_messages(messages, routes)), "host", "event_time", "timestamp")
-    uuid = F.try_element_at("fields", F.lit("uuid"))
-    machine = ["route", "host", "has_uuid", "uuid"]
-    reports = (
-        rows.withColumns({"has_uuid": uuid.isNotNull(), "uuid": F.coalesce(uuid, F.lit(""))})
-        .groupBy(*machine, "event_time")
-        .agg(F.max_by("fields", F.struct("timestamp", "partition", "offset", "position")).alias("fields"))
-        .withColumn("day", F.floor(F.col("event_time") / DAY_S))
-    )
-    days = reports.groupBy(*machine, "day").agg(F.max_by("fields", "event_time").alias("last"))
-    between = Window.partitionBy(*machine).orderBy("day")
-    within = Window.partitionBy(*machine, "day").orderBy("event_time")
-    earlier = days.select(*machine, "day", F.lag("last").over(between).alias("day_before"))
-    pairs = reports.withColumn("previous", F.lag("fields").over(within)).join(earlier, [*machine, "day"]).withColumn(
+    reports = reports.withColumn("day", F.floor(F.col("event_time") / DAY_S))
+    days = reports.groupBy(*MACHINE, "day").agg(F.max_by("fields", "event_time").alias("last"))
+    between = Window.partitionBy(*MACHINE).orderBy("day")
+    within = Window.partitionBy(*MACHINE, "day").orderBy("event_time")
+    earlier = days.select(*MACHINE, "day", F.lag("last").over(between).alias("day_before"))
+    pairs = reports.withColumn("previous", F.lag("fields").over(within)).join(earlier, [*MACHINE, "day"]).withColumn(
         "previous", F.coalesce("previous", "day_before")
     ).where(F.col("previous").isNotNull())
     names = F.array_union(F.map_keys("previous"), F.map_keys("fields"))
@@ -88,10 +94,12 @@ def outdated(sightings: DataFrame) -> DataFrame:
 
 
 def machine_config_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Field by field, what changed in each machine's reported hardware and operating system."""
+    """What changed in each machine's hardware and operating system. The reports are stored first, so that the topic is parsed once."""
     routes = read_table(spark, tables, "routes")
     audited = routes_reading(routes, "system_info").union(routes_reading(routes, "os_version"))
-    return config_changes(read_topic(spark, tables), audited)
+    path = f"{run_folder(spark, 'machine-config')}/reports"
+    machine_reports(read_topic(spark, tables), audited).write.parquet(path)
+    return config_changes(spark.read.parquet(path))
 
 
 def outdated_packages(spark: SparkSession, tables: str) -> DataFrame:
