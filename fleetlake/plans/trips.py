@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from fleetlake.config import read_table, run_folder
 from fleetlake.operators import changes as ch
 from fleetlake.operators.changes import TRIPS, normalized_key, valid_changes
-from fleetlake.operators.files import read_keys, register_external, write_by_key, write_sized
+from fleetlake.operators.files import file_sizes, read_keys, register_external, write_by_key, write_sized
+from fleetlake.operators.increments import PartitionTotals
 from fleetlake.operators.keyed_table import KeyedTable, HorizonError
 
 SNAPSHOT_COLUMNS = ["_commit_time", *TRIPS.columns]
 
+#: Stored changes per bucket of record states.
+BUCKET_BYTES = 128 << 20
+
 #: Default instants of the parameterised reads.
 TIME_TRAVEL_AT = "20240308000000"
 TIME_TRAVEL_QUERY_AT = "20240310000000"
@@ -508,15 +512,25 @@ def snapshot_export_external(spark: SparkSession, tables: str) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM {t}")
 
 
+def store_changes(changes: DataFrame, path: str) -> DataFrame:
+    """Store valid changes as Parquet with one folder per commit, and read them back.
+
+    Reads that name instants then open only their commits' folders.
+    """
+    changes.hint("rebalance", "commit_time").write.partitionBy("commit_time").parquet(path)
+    return changes.sparkSession.read.schema(changes.schema).parquet(path)
+
+
 def incremental_partition_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per-partition totals maintained downstream by consuming increments commit by commit."""
-    from fleetlake.operators.increments import PartitionTotals
-
-    table = build_table(spark, tables, "mor")
-    totals = PartitionTotals(spark, run_folder(spark, "trips-totals"))
-    for c in table.commits():
-        totals.consume(table, c)
-    totals.consume(table, table.commits()[-1])
+    changes, commits = _load(spark, tables)
+    root = run_folder(spark, "trips-totals")
+    stored = store_changes(valid_changes(changes, commits), f"{root}/changes")
+    stored_bytes = file_sizes(spark, f"{root}/changes").agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    totals = PartitionTotals(spark, root, f"trip_states_{root[-12:]}", buckets=4 + stored_bytes // BUCKET_BYTES)
+    instants = ch.completed_instants(commits)
+    for instant in [*instants, *instants[-1:]]:
+        totals.consume(stored, instant)
     return totals.read()
 
 
