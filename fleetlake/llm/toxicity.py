@@ -120,8 +120,10 @@ def fit_chain(
     usable = labels.select(F.col(id_col).alias("id"), *categories).dropna()
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(sample), "id").select("text", *(F.col(c).cast("double") for c in categories))
-    schema = ", ".join(["words array<long>", *(f"`{c}` double" for c in categories)])
+    # Folds go by identifier, so that the model doesn't depend on how the rows are partitioned.
+    fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS)).alias("__fold")
+    rows = texts.join(F.broadcast(sample), "id").select("text", fold, *(F.col(c).cast("double") for c in categories))
+    schema = ", ".join(["words array<long>", "__fold long", *(f"`{c}` double" for c in categories)])
     table = rows.mapInArrow(_distinct_words, schema).toArrow().combine_chunks()
     lists = table.column("words").combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int64()))
     row = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()) if len(lists) else 0)
@@ -133,7 +135,7 @@ def fit_chain(
     kept = np.append(vocabulary, 0)[code] == word if len(vocabulary) else np.zeros(len(word), bool)
     row, code = row[kept], code[kept]
     del lists, word, kept
-    fold = np.arange(table.num_rows) % FOLDS
+    fold = table.column("__fold").to_numpy()
     labels_of = {c: table.column(c).to_numpy() for c in categories}
     del table
     links, earlier = {}, np.zeros((len(fold), 0))
