@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.changes import TableSpec
 from fleetlake.operators.keyed_table import KeyedTable
 from fleetlake.operators.routing import PAYLOAD_ID, payload_table, routed_messages
+from fleetlake.sources.topic import distinct_records
 from fleetlake.streaming.ingest import KEPT_COLUMNS, RouteIngest
 
 CURRENT_ROWS = TableSpec(key=("record_key",), partition_by=(), order_by="arrival",
@@ -58,7 +59,7 @@ class KeyedRouteIngest(RouteIngest):
 
     def payload_rows(self, batch: DataFrame, routes: DataFrame) -> DataFrame:
         """The newest row of each key in the batch; rows without a whole key are left out."""
-        rows = payload_table(routed_messages(batch, routes), "key", "timestamp", "host", "event_time")
+        rows = payload_table(routed_messages(distinct_records(batch), routes), "key", "timestamp", "host", "event_time")
         of_route = lambda value: F.coalesce(*[F.when(F.col("route") == r, value(s)) for r, s in self.settings.items()])
         # Both kinds of ordering value as microseconds, so that all routes share one column type.
         moment = {"timestamp": F.unix_micros("timestamp"), "event_time": F.col("event_time") * 1_000_000}
