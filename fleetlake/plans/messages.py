@@ -32,7 +32,7 @@ from fleetlake.operators.routing import (
     routed_messages,
 )
 from fleetlake.operators.routes import routes_reading
-from fleetlake.sources.topic import decode_message, read_topic
+from fleetlake.sources.topic import decode_message, distinct_records, read_topic
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def payload_long_form(messages: DataFrame, routes: DataFrame, fill: str | None =
     With ``fill``, a value that is the empty string is replaced by ``fill``; no
     other value changes. Repeats go as whole messages, before there is a row per value.
     """
-    rows = long_form(payload_table(routed_messages(messages, routes).dropDuplicates(RECORD_ID)))
+    rows = long_form(payload_table(routed_messages(distinct_records(messages), routes)))
     if fill is not None:
         rows = rows.withColumn(
             "value", F.when(F.col("value") == F.lit(""), F.lit(fill)).otherwise(F.col("value"))
