@@ -202,7 +202,7 @@ def parsed_payloads(messages: DataFrame, routes: DataFrame) -> DataFrame:
     schema = payload_schema(messages, routes).groupBy("field").agg(F.collect_set("type").alias("types")).orderBy("field").collect()
     value = lambda name: F.try_element_at("fields", F.lit(name))
     typed = [value(r["field"]).try_cast(COLUMN_TYPES.get(r["types"][0], "string") if len(r["types"]) == 1 else "string").alias(r["field"]) for r in schema]
-    rows = payload_rows(messages, routes).dropDuplicates(PAYLOAD_ID)
+    rows = payload_rows(distinct_records(messages), routes)
     return rows.select("route", *PAYLOAD_ID, "fields", (F.struct(*typed) if typed else F.lit(None).cast("struct<>")).alias("payload"))
 
 
