@@ -185,7 +185,7 @@ def json_record_schema(messages: DataFrame) -> DataFrame:
 
 def payload_schema(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Per route and payload field: the merged JSON type of all its non-null values."""
-    return _merged_types(routed_messages(messages, routes, PAYLOAD_VARIANT_MAP).select("route", payload_kinds(F.col("payloads")).alias("kinds")), "route")
+    return _merged_types(routed_messages(messages, routes, PAYLOAD_VARIANT_MAP).select("route", payload_kinds(F.col("payloads"), counted_rows=False).alias("kinds")), "route")
 
 
 #: Spark types of discovered field types; objects and arrays stay JSON text.
