@@ -16,6 +16,7 @@ from fleetlake.config import read_table
 from fleetlake.functions.json import (
     PAYLOAD_MAP,
     PAYLOAD_VARIANT_MAP,
+    is_object,
     kind_bit,
     merged_type,
     payload_kinds,
@@ -180,7 +181,7 @@ def json_record_schema(messages: DataFrame) -> DataFrame:
     Values that are not JSON objects are corrupt records and contribute nothing.
     """
     record = F.array(F.struct(F.from_json("value", PAYLOAD_VARIANT_MAP).alias("fields")))
-    return _merged_types(with_envelope(messages.select("value")).where("env is not null").select(payload_kinds(record).alias("kinds")))
+    return _merged_types(messages.where(is_object(F.col("value"))).select(payload_kinds(record, counted_rows=False).alias("kinds")))
 
 
 def payload_schema(messages: DataFrame, routes: DataFrame) -> DataFrame:
