@@ -70,7 +70,7 @@ def _plan(df) -> str:
 def test_reads_of_one_commit_need_no_shuffle(spark, tmp_path):
     rows = spark.createDataFrame([(1, 5), (2, 6)], "id int, ts int").withColumn("op", F.lit("upsert"))
     for mode in ("cow", "mor"):
-        table = KeyedTable(spark, f"{tmp_path}/{mode}", PLAIN, mode)
+        table = KeyedTable(spark, f"{tmp_path}/{mode}", PLAIN, mode, unique_batches=True)
         table.upsert(rows, "20240101000000")
         assert "Exchange hashpartitioning" not in _plan(table.snapshot())
         assert sorted(r["id"] for r in table.snapshot().collect()) == [1, 2]
