@@ -93,6 +93,9 @@ def os_counts(messages: DataFrame, routes: DataFrame) -> DataFrame:
 # host has at most one run per second, which bounds every per-host window below.
 
 
+PACKAGE = ("name", "arch", "version")
+
+
 def _package_rows(rep: DataFrame) -> DataFrame:
     return payload_table(rep, "host", "event_time").select(
         "host",
@@ -103,16 +106,22 @@ def _package_rows(rep: DataFrame) -> DataFrame:
     )
 
 
-def latest_runs(rep: DataFrame) -> DataFrame:
-    """Per host, the event time of its newest run (empty snapshots included)."""
-    return rep.groupBy("host").agg(F.max("event_time").alias("event_time"))
-
-
 def latest_packages(messages: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per host, distinct (name, arch, version) of its newest deb_packages run."""
-    rep = _reports(messages, routes, "deb_packages")
-    rows = _package_rows(rep).distinct()
-    return rows.join(latest_runs(rep), ["host", "event_time"], "left_semi")
+    """Per host, distinct (name, arch, version) of its newest deb_packages run.
+
+    These are the packages last listed when the host last reported. So the topic
+    is parsed once, and a task hands on each package of a host once, not once per
+    run. A run without packages counts as a row of nulls that lists nothing.
+    """
+    rep = _reports(messages, routes, "deb_packages").select("host", "event_time", F.inline_outer("payloads"))
+    listed = F.col("position").isNotNull()
+    seen = rep.groupBy("host", *[_f(f).alias(f) for f in PACKAGE]).agg(
+        F.max(F.when(listed, F.col("event_time"))).alias("event_time"), F.max(F.when(~listed, F.col("event_time"))).alias("empty_at")
+    )
+    # Both sides use both times, so that Spark plans the same aggregate for them and runs it once.
+    newest = seen.groupBy("host").agg(F.max(F.greatest("event_time", "empty_at")).alias("event_time"))
+    current = seen.where(F.col("event_time") >= F.coalesce("empty_at", "event_time"))
+    return current.join(newest, ["host", "event_time"], "left_semi").select("host", "event_time", *PACKAGE)
 
 
 def package_spread(messages: DataFrame, routes: DataFrame) -> DataFrame:
