@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.config import read_table
+from fleetlake.config import read_table, run_folder
 from fleetlake.operators.routes import routes_reading
 from fleetlake.operators.routing import (
     PAYLOAD_ID,
@@ -96,14 +96,14 @@ def os_counts(messages: DataFrame, routes: DataFrame) -> DataFrame:
 PACKAGE = ("name", "arch", "version")
 
 
-def _package_rows(rep: DataFrame) -> DataFrame:
-    return payload_table(rep, "host", "event_time").select(
-        "host",
-        "event_time",
-        _f("name").alias("name"),
-        _f("arch").alias("arch"),
-        _f("version").alias("version"),
-    )
+def package_reports(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Host, event time and packages of each deb_packages message; without packages, an empty array."""
+    package = lambda p: F.struct(*[F.try_element_at(p["fields"], F.lit(f)).alias(f) for f in PACKAGE])
+    return _reports(messages, routes, "deb_packages").select("host", "event_time", F.transform("payloads", package).alias("packages"))
+
+
+def _package_rows(reports: DataFrame) -> DataFrame:
+    return reports.select("host", "event_time", F.inline("packages"))
 
 
 def latest_packages(messages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -171,18 +171,17 @@ def with_neighbours(runs: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def install_periods(messages: DataFrame, routes: DataFrame) -> DataFrame:
+def install_periods(reports: DataFrame) -> DataFrame:
     """The unbroken series of a host's runs that list a package version.
 
     ``gone_by`` is the first run without it, null while it is still installed.
     """
-    rep = _reports(messages, routes, "deb_packages")
-    runs = with_neighbours(rep.select("host", "event_time").distinct(), ["host"])
+    runs = with_neighbours(reports.select("host", "event_time").distinct(), ["host"])
     package = ["host", "name", "arch", "version"]
     w = Window.partitionBy(*package).orderBy("event_time")
     continued = F.coalesce(F.lag("event_time").over(w) == F.col("prev_time"), F.lit(False))
     return (
-        _package_rows(rep).distinct().join(runs, ["host", "event_time"])
+        _package_rows(reports).distinct().join(runs, ["host", "event_time"])
         .withColumn("starts", (~continued).cast("int"))
         .withColumn("series", F.sum("starts").over(w))
         .groupBy(*package, "series")
@@ -196,12 +195,11 @@ def install_periods(messages: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def package_changes(messages: DataFrame, routes: DataFrame) -> DataFrame:
+def package_changes(reports: DataFrame) -> DataFrame:
     """Packages added, removed or changed in version between a host's consecutive runs."""
-    rep = _reports(messages, routes, "deb_packages")
-    runs = with_neighbours(rep.select("host", "event_time").distinct(), ["host"])
+    runs = with_neighbours(reports.select("host", "event_time").distinct(), ["host"])
     pkgs = (
-        _package_rows(rep)
+        _package_rows(reports)
         .groupBy("host", "event_time", "name", "arch")
         .agg(F.max("version").alias("version"))
         .join(runs, ["host", "event_time"])
@@ -332,8 +330,15 @@ def host_packages_latest(spark: SparkSession, tables: str) -> DataFrame:
     return latest_packages(*_load(spark, tables))
 
 
+def _stored_package_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """The package reports, stored first where several steps read them, so that the topic is parsed once."""
+    path = f"{run_folder(spark, 'package-reports')}/reports"
+    package_reports(*_load(spark, tables)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def package_changes_job(spark: SparkSession, tables: str) -> DataFrame:
-    return package_changes(*_load(spark, tables))
+    return package_changes(_stored_package_reports(spark, tables))
 
 
 def package_version_spread(spark: SparkSession, tables: str) -> DataFrame:
@@ -365,7 +370,7 @@ def host_clock_skew(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def package_install_periods(spark: SparkSession, tables: str) -> DataFrame:
-    return install_periods(*_load(spark, tables))
+    return install_periods(_stored_package_reports(spark, tables))
 
 
 def report_completeness(spark: SparkSession, tables: str) -> DataFrame:

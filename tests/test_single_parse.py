@@ -28,3 +28,9 @@ def test_newest_packages_take_one_pass(spark, tmp_path):
     latest = hosts.latest_packages(*_topic(spark, str(tmp_path)))
     assert sorted((r.host, r.event_time, r.name or "") for r in latest.collect()) == [("b", 2, ""), ("b", 2, "y"), ("c", 1, "x")]
     assert "ReusedExchange" in _plan(latest)
+
+
+def test_package_history_reads_stored_reports(spark, tmp_path):
+    _topic(spark, str(tmp_path))
+    for job in (hosts.package_changes_job, hosts.package_install_periods):
+        assert "from_json" not in _plan(job(spark, str(tmp_path)), "optimizedPlan")
