@@ -9,7 +9,9 @@ text has been parsed away.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import read_table
@@ -105,31 +107,36 @@ def first_payload_long_form(messages: DataFrame, routes: DataFrame) -> DataFrame
     return long_form(payload_table(rows))
 
 
+def distinct_payload_rows(messages: DataFrame, routes: DataFrame, *extra: str, taken: Callable[[Column], list[Column]] = lambda fields: []) -> DataFrame:
+    """Each routed payload row once: route, identity, ``extra`` and what ``taken`` makes of its fields.
+
+    Repeats go as whole messages, before there is a row per payload row.
+    """
+    row = lambda p: F.struct(p["position"].alias("position"), *taken(p["fields"]))
+    rows = routed_messages(messages, routes).select("route", *RECORD_ID, *extra, F.transform("payloads", row).alias("payloads"))
+    return payload_table(rows.dropDuplicates(RECORD_ID), *extra)
+
+
 def exploded_payloads(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per routed payload row with its count of non-null fields."""
-    return payload_rows(messages, routes).select(
-        "route", *PAYLOAD_ID,
-        F.size(F.map_filter("fields", lambda k, v: v.isNotNull())).cast("int").alias("fields"),
-    ).dropDuplicates(PAYLOAD_ID)
+    count = lambda fields: [F.size(F.map_filter(fields, lambda k, v: v.isNotNull())).cast("int").alias("fields")]
+    return distinct_payload_rows(messages, routes, taken=count).select("route", *PAYLOAD_ID, "fields")
 
 
 def payload_ids(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """The stable identity (topic, partition, offset, position) of every routed payload row."""
-    return payload_rows(messages, routes).select(*PAYLOAD_ID).distinct()
+    return distinct_payload_rows(messages, routes).select(*PAYLOAD_ID)
 
 
 def with_metadata(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Every routed payload row beside the key, timestamp and host of its own message."""
-    return payload_rows(messages, routes, "key", "timestamp", "host").select(
-        *PAYLOAD_ID, "key", "timestamp", "host"
-    ).dropDuplicates(PAYLOAD_ID)
+    return distinct_payload_rows(messages, routes, "key", "timestamp", "host").select(*PAYLOAD_ID, "key", "timestamp", "host")
 
 
 def colliding_fields(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Payload rows with the broker timestamp kept beside the payload's own ``timestamp``."""
-    return payload_rows(messages, routes, "timestamp").select(
-        *PAYLOAD_ID, "timestamp", F.try_element_at("fields", F.lit("timestamp")).alias("payload_timestamp")
-    ).dropDuplicates(PAYLOAD_ID)
+    own = lambda fields: [F.try_element_at(fields, F.lit("timestamp")).alias("payload_timestamp")]
+    return distinct_payload_rows(messages, routes, "timestamp", taken=own).select(*PAYLOAD_ID, "timestamp", "payload_timestamp")
 
 
 def route_payload_counts(messages: DataFrame, routes: DataFrame) -> DataFrame:

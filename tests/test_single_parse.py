@@ -34,3 +34,11 @@ def test_package_history_reads_stored_reports(spark, tmp_path):
     _topic(spark, str(tmp_path))
     for job in (hosts.package_changes_job, hosts.package_install_periods):
         assert "from_json" not in _plan(job(spark, str(tmp_path)), "optimizedPlan")
+
+
+def test_repeats_go_before_payload_rows_are_made(spark, tmp_path):
+    topic = _topic(spark, str(tmp_path))
+    for rows in (jobs.exploded_payloads, jobs.payload_ids, jobs.with_metadata, jobs.colliding_fields):
+        plan = _plan(rows(*topic), "optimizedPlan")
+        assert plan.index("Generate inline") < plan.index("Aggregate")
+        assert rows(*topic).count() == 6
