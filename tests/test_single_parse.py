@@ -42,3 +42,11 @@ def test_repeats_go_before_payload_rows_are_made(spark, tmp_path):
         plan = _plan(rows(*topic), "optimizedPlan")
         assert plan.index("Generate inline") < plan.index("Aggregate")
         assert rows(*topic).count() == 6
+
+
+def test_a_shared_table_is_staged_without_route_folders(spark, tmp_path):
+    messages, routes = _topic(spark, str(tmp_path))
+    for shared in (True, False):
+        ingest = RouteIngest(spark, run_folder(spark, "staging"), ["r"], shared=shared)
+        staged = ingest.staged(ingest.payload_rows(messages, routes))
+        assert staged.count() == 6 and any("_of=" in f for f in staged.inputFiles()) != shared
