@@ -57,6 +57,6 @@ def register_routes(ingest: RouteIngest, folder: str, fields: dict[str, list[str
     names = {}
     for route in ingest.routes:
         rows, path = _with_fields(ingest, route, fields.get(route, [])), f"{folder}/{table_name(route)}"
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
         names[route] = register_external(ingest.spark, table_name(route), path, rows.schema, [])
     return names
