@@ -21,6 +21,7 @@ from fleetlake.functions.json import (
     is_object,
     kind_bit,
     merged_type,
+    only_fields,
     payload_kinds,
     payload_rows as payload_array,
     schema_kind,
@@ -107,20 +108,20 @@ def first_payload_long_form(messages: DataFrame, routes: DataFrame) -> DataFrame
     return long_form(payload_table(rows))
 
 
-def distinct_payload_rows(messages: DataFrame, routes: DataFrame, *extra: str, taken: Callable[[Column], list[Column]] = lambda fields: []) -> DataFrame:
-    """Each routed payload row once: route, identity, ``extra`` and what ``taken`` makes of its fields.
+def distinct_payload_rows(messages: DataFrame, routes: DataFrame, *extra: str, value_type=only_fields(), taken: Callable[[Column], list[Column]] = lambda fields: []) -> DataFrame:
+    """Each routed payload row once: route, identity, ``extra`` and what ``taken`` makes of its fields, parsed as ``value_type``.
 
     Repeats go as whole messages, before there is a row per payload row.
     """
     row = lambda p: F.struct(p["position"].alias("position"), *taken(p["fields"]))
-    rows = routed_messages(messages, routes).select("route", *RECORD_ID, *extra, F.transform("payloads", row).alias("payloads"))
+    rows = routed_messages(messages, routes, value_type).select("route", *RECORD_ID, *extra, F.transform("payloads", row).alias("payloads"))
     return payload_table(rows.dropDuplicates(RECORD_ID), *extra)
 
 
 def exploded_payloads(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per routed payload row with its count of non-null fields."""
     count = lambda fields: [F.size(F.map_filter(fields, lambda k, v: v.isNotNull())).cast("int").alias("fields")]
-    return distinct_payload_rows(messages, routes, taken=count).select("route", *PAYLOAD_ID, "fields")
+    return distinct_payload_rows(messages, routes, value_type=PAYLOAD_MAP, taken=count).select("route", *PAYLOAD_ID, "fields")
 
 
 def payload_ids(messages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ def with_metadata(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
 def colliding_fields(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Payload rows with the broker timestamp kept beside the payload's own ``timestamp``."""
-    own = lambda fields: [F.try_element_at(fields, F.lit("timestamp")).alias("payload_timestamp")]
-    return distinct_payload_rows(messages, routes, "timestamp", taken=own).select(*PAYLOAD_ID, "timestamp", "payload_timestamp")
+    own = lambda fields: [fields["timestamp"].alias("payload_timestamp")]
+    return distinct_payload_rows(messages, routes, "timestamp", value_type=only_fields("timestamp"), taken=own).select(*PAYLOAD_ID, "timestamp", "payload_timestamp")
 
 
 def route_payload_counts(messages: DataFrame, routes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from fleetlake.config import run_folder
+from fleetlake.functions.json import only_fields, payload_rows, with_envelope
 from fleetlake.plans import hosts, messages as jobs
 from fleetlake.sources.topic import TRANSPORT_SCHEMA
 from fleetlake.streaming.ingest import RouteIngest
@@ -50,3 +51,30 @@ def test_a_shared_table_is_staged_without_route_folders(spark, tmp_path):
         ingest = RouteIngest(spark, run_folder(spark, "staging"), ["r"], shared=shared)
         staged = ingest.staged(ingest.payload_rows(messages, routes))
         assert staged.count() == 6 and any("_of=" in f for f in staged.inputFiles()) != shared
+
+
+def test_unread_payload_fields_are_not_kept(spark, tmp_path):
+    topic = _topic(spark, str(tmp_path))
+    for rows in (jobs.payload_ids, jobs.with_metadata, jobs.colliding_fields):
+        assert "ArrayType(MapType" not in _plan(rows(*topic), "optimizedPlan")
+    assert "ArrayType(MapType" in _plan(jobs.exploded_payloads(*topic), "optimizedPlan")
+
+
+def test_chosen_fields_equal_those_of_the_whole_payload(spark):
+    # Made up for the test: repeated names, numbers as written, nested values, elements that are no objects, broken text.
+    payloads = [
+        '"snapshot":[{"name":"x","version":"1","name":"y"},{}]', '"snapshot":[{"name":"x","name":null}, {"version":1.50}]', '"snapshot":[{"version":1.50,"name":{"a": [1]}}]',
+        '"snapshot":[1,{"name":"x"},null,"{\\"name\\":1}","{a",[{}]]', '"columns":{"name":"\\u00e4","version":7}', '"columns":{"version":{"a":1}}', '"columns":{}', '"columns":[{}]',
+        '"columns":null,"snapshot":[{"name":"z"}]', '"snapshot":"[{}]"', '"snapshot":[]', '"snapshot":[{"name":"x"}', '"action":"none"',
+    ]
+    values = spark.createDataFrame([(i, f'{{{p},"name":"r"}}') for i, p in enumerate(payloads)], "i int, value string")
+    env = F.col("env")
+    whole = F.transform(payload_rows(env), lambda p: F.struct(p["position"], *[F.try_element_at(p["fields"], F.lit(n)) for n in ("name", "version")]))
+    chosen = F.transform(payload_rows(env, only_fields("name", "version")), lambda p: F.struct(p["position"], p["fields"]["name"], p["fields"]["version"]))
+    positions = F.transform(payload_rows(env, only_fields()), lambda p: p["position"])
+    rows = with_envelope(values).select("i", whole.alias("whole"), chosen.alias("chosen"), positions.alias("positions")).collect()
+    assert len(rows) == len(payloads) and sum(len(r.whole or []) for r in rows) > 10
+    for r in rows:
+        plain = lambda found: None if found is None else [tuple(p) for p in found]
+        assert plain(r.chosen) == plain(r.whole), payloads[r.i]
+        assert r.positions == (None if r.whole is None else [p[0] for p in r.whole]), payloads[r.i]
