@@ -142,7 +142,7 @@ def colliding_fields(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
 def route_payload_counts(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Per subscribed route: distinct routed messages and their payload rows (zeros kept)."""
-    r = routed_messages(messages, routes).select(
+    r = routed_messages(messages, routes, only_fields()).select(
         *RECORD_ID, "route", F.size("payloads").alias("n")
     ).dropDuplicates(RECORD_ID)
     counts = r.groupBy("route").agg(
