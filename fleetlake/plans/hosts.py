@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import read_table, run_folder
+from fleetlake.functions.json import PAYLOAD_MAP, only_fields
 from fleetlake.operators.routes import routes_reading
 from fleetlake.operators.routing import (
     PAYLOAD_ID,
@@ -28,8 +29,8 @@ from fleetlake.operators.routing import (
 from fleetlake.sources.topic import read_topic
 
 
-def _reports(messages: DataFrame, routes: DataFrame, source: str) -> DataFrame:
-    return reporting(routed_messages(messages, routes_reading(routes, source)))
+def _reports(messages: DataFrame, routes: DataFrame, source: str, value_type=PAYLOAD_MAP) -> DataFrame:
+    return reporting(routed_messages(messages, routes_reading(routes, source), value_type))
 
 
 def _first_fields():
@@ -98,8 +99,7 @@ PACKAGE = ("name", "arch", "version")
 
 def package_reports(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Host, event time and packages of each deb_packages message; without packages, an empty array."""
-    package = lambda p: F.struct(*[F.try_element_at(p["fields"], F.lit(f)).alias(f) for f in PACKAGE])
-    return _reports(messages, routes, "deb_packages").select("host", "event_time", F.transform("payloads", package).alias("packages"))
+    return _reports(messages, routes, "deb_packages", only_fields(*PACKAGE)).select("host", "event_time", F.col("payloads.fields").alias("packages"))
 
 
 def _package_rows(reports: DataFrame) -> DataFrame:
