@@ -113,9 +113,9 @@ def latest_packages(messages: DataFrame, routes: DataFrame) -> DataFrame:
     is parsed once, and a task hands on each package of a host once, not once per
     run. A run without packages counts as a row of nulls that lists nothing.
     """
-    rep = _reports(messages, routes, "deb_packages").select("host", "event_time", F.inline_outer("payloads"))
+    rep = _reports(messages, routes, "deb_packages", only_fields(*PACKAGE)).select("host", "event_time", F.inline_outer("payloads"))
     listed = F.col("position").isNotNull()
-    seen = rep.groupBy("host", *[_f(f).alias(f) for f in PACKAGE]).agg(
+    seen = rep.groupBy("host", *[F.col("fields")[f].alias(f) for f in PACKAGE]).agg(
         F.max(F.when(listed, F.col("event_time"))).alias("event_time"), F.max(F.when(~listed, F.col("event_time"))).alias("empty_at")
     )
     # Both sides use both times, so that Spark plans the same aggregate for them and runs it once.

@@ -55,7 +55,7 @@ def test_a_shared_table_is_staged_without_route_folders(spark, tmp_path):
 
 def test_unread_payload_fields_are_not_kept(spark, tmp_path):
     topic = _topic(spark, str(tmp_path))
-    for rows in (jobs.payload_ids, jobs.with_metadata, jobs.colliding_fields, jobs.non_empty_routes, hosts.package_reports):
+    for rows in (jobs.payload_ids, jobs.with_metadata, jobs.colliding_fields, jobs.non_empty_routes, hosts.latest_packages, hosts.package_reports):
         assert "ArrayType(MapType" not in _plan(rows(*topic), "optimizedPlan")
     assert "ArrayType(MapType" in _plan(jobs.exploded_payloads(*topic), "optimizedPlan")
 
