@@ -1,6 +1,7 @@
 """Ingest work that must not grow with the number of files, or gather many rows in one task."""
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from fleetlake.functions.json import payload_kinds, with_envelope, PAYLOAD_VARIA
 from fleetlake.operators.changes import TableSpec
 from fleetlake.operators.keyed_table import KeyedTable
 from fleetlake.operators.routing import payload_table, routed_messages
-from fleetlake.sources.topic import TRANSPORT_SCHEMA
+from fleetlake.sources.topic import TRANSPORT_SCHEMA, distinct_records
 from fleetlake.streaming import jobs
 from fleetlake.streaming.ingest import RouteIngest
 
@@ -95,3 +96,16 @@ def test_kinds_without_counts(spark):
     env = with_envelope(_messages(spark, [_message(0, '[{"a":1},{"a":2},{"b":"x"}]')]))
     kinds = payload_kinds(payload_rows(F.col("env"), PAYLOAD_VARIANT_MAP), counted_rows=False)
     assert sorted(map(tuple, env.select(F.inline(kinds)).collect())) == [("a", "BIGINT"), ("b", "STRING")]
+
+
+def test_copies_are_removed_in_many_parts(spark):
+    messages = _messages(spark, [_message(i % 50) for i in range(100)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        once = distinct_records(messages)
+        parts = [int(n) for n in re.findall(r"hashpartitioning\(topic#\d+, partition#\d+, offset#\d+L?, (\d+)\)", _plan(once))]
+        assert parts and min(parts) >= 16 * spark.sparkContext.defaultParallelism
+        assert once.count() == 50
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
